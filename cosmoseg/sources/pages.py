@@ -58,23 +58,12 @@ CARD_START = r"<li(?=[\s>/])"
 LINK = r"<a\b[^>]*?\bhref\s*=\s*[\"']([^\"']*)[\"']"
 
 
-def listing_cards(pages: DataFrame) -> DataFrame:
-    """One row per product card of each usable listing page, in page order.
-
-    Every fetch of a url gives its own rows. Cards without a link or a name are
-    skipped; ``item_pos`` numbers the cards of a page from 0 as they appear.
-    """
-    page = pages.filter(usable(F.col("status"), F.col("html")))
-    region = F.array_join(F.regexp_extract_all(F.col("html"), F.lit(LISTING_REGION), 1), "")
-    cards = page.select("fetch_id", "page_no", "fetched_at",
-                        F.posexplode(_children(region, CARD_START)).alias("item_pos", "card"))
-    card = F.col("card")
+def _card_struct(card: Column) -> Column:
     href = F.regexp_extract(card, LINK, 1)
     pdt = parse_int(last_path_segment(href))
     price = parse_int(strip_thousands(html_text(element_text(card, "span", "discount_price"))))
     reviews = parse_int(strip_thousands(html_text(element_text(card, "div", "review_count"))))
-    parsed = cards.select(
-        "fetch_id", "page_no", F.col("item_pos").cast("int").alias("item_pos"),
+    return F.struct(
         pdt.cast("string").alias("pdt_id"),
         F.when(has_element(card, "div", "ellipsis"),
                html_text(element_text(card, "div", "ellipsis"))).alias("product_name"),
@@ -83,19 +72,47 @@ def listing_cards(pages: DataFrame) -> DataFrame:
         F.when(has_element(card, "span", "discount_price"), price.try_cast("int")).alias("price"),
         count_or_zero(F.when(has_element(card, "div", "review_count"),
                              reviews.try_cast("int"))).alias("review_num"),
-        "fetched_at",
     )
-    return parsed.filter(F.col("pdt_id").isNotNull() & F.col("product_name").isNotNull())
 
 
-def listing_outcomes(pages: DataFrame) -> DataFrame:
-    """Per listing fetch: failed, rejected (cut-off body), or usable."""
+def parse_listing_pages(pages: DataFrame) -> DataFrame:
+    """Per listing fetch: its outcome and the array of its cards, in page order.
+
+    outcome is 'failed' (not HTTP 200 or no body), 'rejected' (cut-off body), 'empty'
+    (no cards) or 'ok'. Each card keeps ``item_pos``, its position among the page's
+    ``li`` elements; cards without a link or a name are dropped from the array.
+    """
     status, html = F.col("status"), F.col("html")
-    outcome = (F.when((status.isNull()) | (status != 200) | html.isNull(), F.lit("failed"))
-               .when(~html.contains(END_OF_PAGE), F.lit("rejected"))
-               .otherwise(F.lit("usable")))
-    return pages.select("fetch_id", "url", "page_no", "fetched_at", "status",
-                        outcome.alias("outcome"))
+    region = F.array_join(F.regexp_extract_all(html, F.lit(LISTING_REGION), 1), "")
+    cards = F.filter(
+        F.transform(_children(region, CARD_START),
+                    lambda c, i: _card_struct(c).withField("item_pos", i)),
+        lambda c: c["pdt_id"].isNotNull() & c["product_name"].isNotNull())
+    base = pages.select(
+        "fetch_id", "url", "page_no", "fetched_at", "status",
+        (F.when(status.isNull() | (status != 200) | html.isNull(), F.lit("failed"))
+         .when(~html.contains(END_OF_PAGE), F.lit("rejected"))).alias("outcome"),
+        F.when(usable(status, html), cards).alias("cards"))
+    return base.withColumn("outcome", F.coalesce(
+        F.col("outcome"), F.when(F.size("cards") == 0, F.lit("empty")).otherwise(F.lit("ok"))))
+
+
+def cards_of(parsed: DataFrame) -> DataFrame:
+    """One row per card of the parsed listing fetches."""
+    rows = parsed.filter(F.col("outcome") == "ok").select(
+        "fetch_id", "page_no", "fetched_at", F.explode("cards").alias("c"))
+    return rows.select("fetch_id", "page_no", F.col("c.item_pos").cast("int").alias("item_pos"),
+                       "c.pdt_id", "c.product_name", "c.brand_name", "c.price", "c.review_num",
+                       "fetched_at")
+
+
+def listing_cards(pages: DataFrame) -> DataFrame:
+    """One row per product card of each usable listing page, in page order.
+
+    Every fetch of a url gives its own rows. Cards without a link or a name are
+    skipped; ``item_pos`` numbers the ``li`` elements of a page from 0 as they appear.
+    """
+    return cards_of(parse_listing_pages(pages))
 
 
 # ---------------------------------------------------------------- product pages
