@@ -1,8 +1,10 @@
+import datetime
 import math
 import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -39,21 +41,21 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        return _norm_value(v.item())
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if getattr(v, "tzinfo", None) is None \
-            else pd.Timestamp(v).tz_convert("UTC").tz_localize(None).isoformat()
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() else round(v, 6)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in list(v))
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
     return v
 
 
