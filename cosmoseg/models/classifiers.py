@@ -178,7 +178,8 @@ def fit_random_forest(train: DataFrame, cols: list[str], n_trees: int = 1000,
     forest = RandomForestClassifier(featuresCol="__features", labelCol=label,
                                     numTrees=n_trees, maxDepth=max_depth,
                                     featureSubsetStrategy="sqrt", bootstrap=True, seed=seed,
-                                    maxBins=max_bins, impurity="gini", **_OUT)
+                                    maxBins=max_bins, impurity="gini", maxMemoryInMB=1024,
+                                    cacheNodeIds=True, **_OUT)
     model = forest.fit(_assemble(train, cols).withColumn(label, F.col(label).cast("double")))
     return Model("random_forest", n_labels, _tree_probs(model, cols, n_labels), {"model": model})
 
@@ -198,7 +199,8 @@ def fit_boosted_trees(train: DataFrame, cols: list[str], rounds: int = 20, max_d
         data = assembled.withColumn("__y", (F.col(label) == lab).cast("double"))
         gbt = GBTClassifier(featuresCol="__features", labelCol="__y", maxIter=rounds,
                             maxDepth=max_depth, subsamplingRate=subsample, seed=seed,
-                            stepSize=step, maxBins=max_bins)
+                            stepSize=step, maxBins=max_bins, cacheNodeIds=True,
+                            maxMemoryInMB=512)
         model = gbt.fit(data)
         model.setProbabilityCol(f"__p{lab}")
         model.setRawPredictionCol(f"__r{lab}")

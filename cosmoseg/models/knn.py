@@ -32,18 +32,27 @@ ROWS_PER_CELL = 64
 EPS = 1e-9
 
 
-def _vector(cols: list[str]) -> Column:
-    return F.array(*[F.col(c).cast("double") for c in cols])
+def _coords(prefix: str, cols: list[str]) -> list:
+    return [F.col(c).cast("double").alias(f"{prefix}{i}") for i, c in enumerate(cols)]
 
 
-def _distance(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-                              lambda acc, v: acc + v))
+def _dist_cols(a: str, b: str, dims: int) -> Column:
+    """Euclidean distance between column sets a0.. and b0.. as plain arithmetic, so it is
+    compiled with the rest of the stage."""
+    total = F.lit(0.0)
+    for i in range(dims):
+        d = F.col(f"{a}{i}") - F.col(f"{b}{i}")
+        total = total + d * d
+    return F.sqrt(total)
 
 
-def _pivot_distances(vec: Column, pivots: list[list[float]]) -> Column:
+def _pivot_distances(prefix: str, dims: int, pivots: list[list[float]]) -> Column:
+    """Distances of a row to every pivot. Evaluated once per row (not per pair), as one
+    compact higher-order function over a literal array of pivots."""
+    vec = F.array(*[F.col(f"{prefix}{i}") for i in range(dims)])
     lit = F.array(*[F.array(*[F.lit(float(v)) for v in p]) for p in pivots])
-    return F.transform(lit, lambda p: _distance(vec, p))
+    return F.transform(lit, lambda p: F.sqrt(F.aggregate(
+        F.zip_with(vec, p, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, v: a + v)))
 
 
 def _nearest(dists: Column) -> Column:
@@ -60,30 +69,34 @@ def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: i
     ``carry`` columns of the neighbour. Equal distances go to the smaller neighbour key.
     """
     carry = carry or []
-    t = train.select(F.col(train_key).alias("n"), _vector(cols).alias("v"),
-                     *[F.col(c) for c in carry])
-    q = query.select(F.col(query_key).alias("q"), _vector(cols).alias("v"))
+    dims = len(cols)
+    t = train.select(F.col(train_key).alias("n"), *_coords("t", cols), *[F.col(c) for c in carry])
+    q = query.select(F.col(query_key).alias("q"), *_coords("x", cols))
     n_train = t.count()
     if n_train == 0:
         return query.sparkSession.createDataFrame(
             [], "q string, n string, dist double, rank int").select(
             "q", "n", "dist", "rank", *[F.lit(None).alias(c) for c in carry])
     n_pivots = max(1, min(MAX_PIVOTS, n_train // ROWS_PER_CELL))
-    pivots = [list(r["v"]) for r in
-              t.orderBy(seeded_hash(seed, "n"), "n").limit(n_pivots).select("v").collect()]
-    t = t.withColumn("pd", _pivot_distances(F.col("v"), pivots)) \
-         .withColumn("cell", _nearest(F.col("pd")))
-    q = q.withColumn("pd", _pivot_distances(F.col("v"), pivots)) \
-         .withColumn("cell", _nearest(F.col("pd")))
-    q = q.withColumn("own", F.element_at("pd", F.col("cell") + 1))
+    pivot_rows = (t.orderBy(seeded_hash(seed, "n"), "n").limit(n_pivots)
+                  .select(*[f"t{i}" for i in range(dims)]).collect())
+    pivots = [[float(r[i]) for i in range(dims)] for r in pivot_rows]
+    t = t.withColumn("pd", _pivot_distances("t", dims, pivots))
+    t = t.withColumn("cell", _nearest(F.col("pd")))
+    q = q.withColumn("pd", _pivot_distances("x", dims, pivots))
+    q = q.withColumn("cell", _nearest(F.col("pd")))
+    q = q.withColumn("own", F.element_at("pd", F.col("cell") + 1)).drop("pd")
 
     spread = {r["cell"]: r["u"] for r in
               q.groupBy("cell").agg(F.max("own").alias("u")).collect()}
     own = t.withColumn("own", F.element_at("pd", F.col("cell") + 1))
+    # k smallest pivot distances per cell: the rank filter lets Spark keep only k rows per
+    # cell in each task before the shuffle, so a crowded cell costs no more than others.
     ranked = own.withColumn("r", F.row_number().over(
-        Window.partitionBy("cell").orderBy("own")))
-    kth = {r["cell"]: r["own"] for r in ranked.filter(F.col("r") == k).select(
-        "cell", "own").collect()}
+        Window.partitionBy("cell").orderBy("own"))).filter(F.col("r") <= k)
+    kth = {r["cell"]: r["d"] for r in ranked.groupBy("cell").agg(
+        F.max("own").alias("d"), F.count(F.lit(1)).alias("c")).filter(
+        F.col("c") == k).collect()}
     reach = []
     for j in range(len(pivots)):
         if j not in spread:
@@ -95,9 +108,10 @@ def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: i
     reach_lit = F.array(*[F.lit(r) for r in reach])
     cells = F.filter(F.sequence(F.lit(0), F.lit(len(pivots) - 1)),
                      lambda j: F.element_at(F.col("pd"), j + 1) <= F.element_at(reach_lit, j + 1))
-    copies = t.select("n", "v", *carry, F.explode(cells).alias("cell"))
-    pairs = q.select("q", F.col("v").alias("qv"), "cell").join(copies, "cell")
-    pairs = pairs.withColumn("dist", _distance(F.col("qv"), F.col("v")))
+    copies = t.select("n", *[f"t{i}" for i in range(dims)], *carry,
+                      F.explode(cells).alias("cell"))
+    pairs = q.select("q", *[f"x{i}" for i in range(dims)], "cell").join(copies, "cell")
+    pairs = pairs.withColumn("dist", _dist_cols("x", "t", dims))
     w = Window.partitionBy("q").orderBy("dist", "n")
     top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.select("q", "n", "dist", F.col("rank").cast("int"), *carry)
@@ -155,10 +169,9 @@ def approx_nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str
     tb = buckets(t.select(F.col(key).alias("n"), *cols, *carry, "__fv"), ["n", *carry])
     qb = buckets(q.select(F.col(key).alias("q"), "__fv"), ["q"])
     cand = qb.join(tb, ["__t", "__b"]).select("q", "n", *carry).distinct()
-    tv = train.select(F.col(key).alias("n"), _vector(cols).alias("tv"))
-    qv = query.select(F.col(key).alias("q"), _vector(cols).alias("qv"))
-    pairs = cand.join(tv, "n").join(qv, "q").withColumn(
-        "dist", _distance(F.col("qv"), F.col("tv")))
+    tv = train.select(F.col(key).alias("n"), *_coords("t", cols))
+    qv = query.select(F.col(key).alias("q"), *_coords("x", cols))
+    pairs = cand.join(tv, "n").join(qv, "q").withColumn("dist", _dist_cols("x", "t", len(cols)))
     w = Window.partitionBy("q").orderBy("dist", "n")
     top = (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
            .select("q", "n", "dist", F.col("rank").cast("int"), *carry))

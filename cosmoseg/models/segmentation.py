@@ -67,10 +67,11 @@ def lloyd_fixed_point(df: DataFrame, cols: list[str], centres: list[list[float]]
 
 def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int = 1,
                     scale: bool = False, cols: list[str] = FEATURE_COLUMNS,
-                    max_iter: int = 100, parallel: int = 4) -> DataFrame:
+                    max_iter: int = 30, parallel: int = 10) -> DataFrame:
     """Every feature row with ``cluster`` 0..k-1, numbered by ascending mean price.
 
-    With ``scale`` the distances are taken on min-max scaled features (fitted on all
+    The ``n_init`` starts are independent Spark jobs and run concurrently; only the k
+    centres of each reach the driver. With ``scale`` the distances are taken on min-max scaled features (fitted on all
     rows); the output keeps the unscaled values.
     """
     space = features
@@ -80,7 +81,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int
         "pdt_id", *cols, "__v").cache()
 
     def fit(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="__v",
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-4, featuresCol="__v",
                        initMode="k-means||").fit(vec)
         return model.summary.trainingCost, i, model
 

@@ -89,3 +89,25 @@ def random_pick(requests: DataFrame, members: DataFrame, seed: int = 1,
     draws = (requests.join(sizes, group)
              .withColumn("__i", F.pmod(seeded_hash(seed, user), F.col("__size"))))
     return draws.join(numbered.select(group, "__i", item), [group, "__i"]).drop("__i", "__size")
+
+
+def spread_picks(requests: DataFrame, members: DataFrame, slots: int, seed: int = 1,
+                 group: str = "cluster", user: str = "user_id",
+                 item: str = "pdt_id") -> DataFrame:
+    """Up to ``slots`` distinct members of each request's group, one row per slot.
+
+    Members are numbered 0..size-1 by seeded hash; a request starts at
+    hash(seed, user) mod size and takes the next numbers, wrapping around. Every member
+    is equally likely in every slot, so exposure spreads evenly over a group.
+    """
+    numbered = hashed_rank(members.select(group, item).withColumn("__h", seeded_hash(seed, item)),
+                           group, "__h", item, "__i")
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
+    start = requests.join(sizes, group).withColumn(
+        "__s", F.pmod(seeded_hash(seed, user), F.col("__size")))
+    take = F.sequence(F.lit(0), F.least(F.lit(slots), F.col("__size")) - 1)
+    wanted = start.select(*requests.columns, "__s", "__size",
+                          F.explode(take).alias("slot"))
+    wanted = wanted.withColumn("__i", F.pmod(F.col("__s") + F.col("slot"), F.col("__size")))
+    return (wanted.join(numbered.select(group, "__i", item), [group, "__i"])
+            .drop("__i", "__s", "__size"))

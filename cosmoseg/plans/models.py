@@ -191,3 +191,20 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     total = recs.count()
     out = recs.groupBy("pdt_id", "cluster").agg(F.count(F.lit(1)).alias("recommendations"))
     return out.withColumn("share", F.col("recommendations") / F.lit(float(total or 1)))
+
+
+def diverse_exposure_policy(spark: SparkSession, data_dir: str, slots: int = 5, seed: int = 1,
+                            n_init: int = 10, store: TableStore | None = None) -> DataFrame:
+    """Which products to show each shopper: ``slots`` distinct products of the predicted
+    segment, every product of a segment equally likely in every slot.
+
+    Instead of the same few best sellers for everyone, impressions spread evenly over all
+    products of the segment that fits the shopper; writes ``exposure_plan``.
+    """
+    store = store or TableStore(spark)
+    segments = segment_products(spark, data_dir, n_init=n_init, store=store)
+    trained = train_models(_labelled_segments(segments), ["soft_vote"])
+    predicted = predict_shoppers(trained, _shoppers(spark, data_dir)).select("user_id", "cluster")
+    plan = sampling.spread_picks(predicted, segments.select("cluster", "pdt_id"), slots, seed)
+    return store.replace_table(plan.select("user_id", "cluster", F.col("slot").cast("int"),
+                                           "pdt_id"), "exposure_plan")

@@ -57,3 +57,18 @@ def test_random_pick_membership_and_uniformity(spark):
     assert again == {r.user_id: r.pdt_id for r in drawn}
     counts = collections.Counter(r.pdt_id for r in drawn if r.cluster == 0)
     assert len(counts) == 5 and min(counts.values()) > 200
+
+
+def test_spread_picks_distinct_and_even(spark):
+    members = spark.createDataFrame([(c, f"p{c}_{i}") for c in range(2) for i in range(3 + 4 * c)],
+                                    "cluster int, pdt_id string")
+    requests = spark.createDataFrame([(u, u % 2) for u in range(4000)],
+                                     "user_id bigint, cluster int")
+    rows = sampling.spread_picks(requests, members, 5, seed=3).collect()
+    per_user = collections.defaultdict(list)
+    for r in rows:
+        assert r.pdt_id.startswith(f"p{r.cluster}_")
+        per_user[r.user_id].append(r.pdt_id)
+    assert all(len(v) == len(set(v)) == (3 if u % 2 == 0 else 5) for u, v in per_user.items())
+    firsts = collections.Counter(r.pdt_id for r in rows if r.cluster == 1 and r.slot == 0)
+    assert len(firsts) == 7 and min(firsts.values()) > 200
