@@ -1,4 +1,4 @@
-"""Product rows: the reference's join, prices per product and current product rows."""
+"""Product rows: the product-review join, prices per product and current product rows."""
 
 from __future__ import annotations
 

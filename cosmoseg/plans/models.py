@@ -121,7 +121,7 @@ def select_model(spark: SparkSession, data_dir: str, force: str | None = None) -
     return evaluation.select_model(compare_models(spark, data_dir), force)
 
 
-def reference_refit_scores(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
+def refit_scores_on_test_rows(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
     """Accuracy of four models fitted on the test rows and scored on those same rows."""
     segments = segment_products(spark, data_dir, n_init=n_init)
     which = ["knn", "logistic", "tree", "soft_vote"]

@@ -6,7 +6,7 @@ from cosmoseg.plans import catalog
 from cosmoseg.sources import pages
 from cosmoseg.sources.inputs import read_table
 from cosmoseg.sources.store import TableStore
-from tests import html_reference as ref
+from tests import html_tree as ref
 from tests.conftest import data_dir
 
 

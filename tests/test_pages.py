@@ -3,7 +3,7 @@ import pytest
 
 from cosmoseg.sources import pages
 from cosmoseg.sources.inputs import read_table
-from tests import html_reference as ref
+from tests import html_tree as ref
 from tests.conftest import assert_same_rows, data_dir
 
 CARD_COLS = ["fetch_id", "page_no", "item_pos", "pdt_id", "product_name", "brand_name",
