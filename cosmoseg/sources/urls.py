@@ -1,0 +1,43 @@
+"""Crawl bookkeeping: the urls a crawl covers and which of them have a stored page."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cosmoseg.sources.pages import usable
+
+
+def listing_urls(spark: SparkSession, base: str, first: int = 1, last: int = 26) -> DataFrame:
+    """One listing url per page number: ``base?page=n`` for n in first..last."""
+    return spark.range(first, last + 1).select(
+        F.col("id").cast("int").alias("page_no"),
+        F.concat(F.lit(base), F.lit("?page="), F.col("id").cast("string")).alias("url"))
+
+
+def product_urls(ids: DataFrame, base: str = "https://shop.example/Product/",
+                 col: str = "pdt_id") -> DataFrame:
+    """One detail-page url per product id."""
+    return ids.select(col, F.concat(F.lit(base), F.col(col).cast("string")).alias("url"))
+
+
+def scan_pages(urls: DataFrame, pages: DataFrame) -> DataFrame:
+    """The stored fetches of each wanted url (left join on ``url``); urls with no usable
+    fetch are kept with ``missing`` = true."""
+    ok = pages.select("url", "fetch_id", "fetched_at", "status", "html",
+                      usable(F.col("status"), F.col("html")).alias("usable"))
+    joined = urls.join(ok, "url", "left")
+    return joined.withColumn("missing", ~F.coalesce(F.col("usable"), F.lit(False)))
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """All rows of every batch, duplicates kept (UNION ALL by column name)."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def resume_from(entries: DataFrame, offset: int = 0, seq: str = "seq") -> DataFrame:
+    """Entries of a numbered crawl order from ``offset`` on, as a resumed crawl takes them."""
+    return entries.filter(F.col(seq) >= offset)

@@ -1,0 +1,56 @@
+from cosmoseg.operators import features as feat
+from cosmoseg.operators import reviews as rev
+from cosmoseg.sources import pages, urls
+
+
+def test_listing_and_product_urls(spark):
+    rows = urls.listing_urls(spark, "https://shop.example/Beauty/001001", 1, 3).collect()
+    assert [r.url for r in rows] == [f"https://shop.example/Beauty/001001?page={n}"
+                                     for n in (1, 2, 3)]
+    ids = spark.createDataFrame([("101",), ("7",)], "pdt_id string")
+    assert {r.url for r in urls.product_urls(ids).collect()} == {
+        "https://shop.example/Product/101", "https://shop.example/Product/7"}
+
+
+def test_scan_pages_flags_missing(spark):
+    wanted = spark.createDataFrame([("u1",), ("u2",), ("u3",)], "url string")
+    stored = spark.createDataFrame(
+        [(1, "u1", None, 200, "<html></html>"), (2, "u2", None, 500, "err")],
+        "fetch_id bigint, url string, fetched_at timestamp, status int, html string")
+    got = {r.url: r.missing for r in urls.scan_pages(wanted, stored).collect()}
+    assert got == {"u1": False, "u2": True, "u3": True}
+
+
+def test_union_and_resume(spark):
+    a = spark.createDataFrame([(0, "1"), (1, "2")], "seq bigint, pdt_id string")
+    b = spark.createDataFrame([(2, "2")], "seq bigint, pdt_id string")
+    both = urls.union_batches(a, b)
+    assert both.count() == 3
+    assert [r.seq for r in urls.resume_from(both, 1).orderBy("seq").collect()] == [1, 2]
+
+
+def test_align_fields_pads_and_flags(spark):
+    df = spark.createDataFrame([(1, ["a", "b"], [10, 20]), (2, ["c", "d"], [30])],
+                               "fetch_id int, name array<string>, price array<int>")
+    rows = [tuple(r) for r in pages.align_fields(df, ["name", "price"]).orderBy(
+        "fetch_id", "item_pos").collect()]
+    assert rows == [(1, 0, "a", 10, True), (1, 1, "b", 20, True),
+                    (2, 0, "c", 30, False), (2, 1, "d", None, False)]
+
+
+def test_column_helpers(spark):
+    df = spark.createDataFrame([("2", 50.0, None), ("a", 30.0, "a")],
+                               "code string, response_percent double, skin_letter string")
+    out = rev.coerce_numeric(df, "code", "score_code")
+    out = rev.score_or_category(rev.weighted_score(out))
+    assert [(r.score, r.category) for r in out.collect()] == [(100.0, None), (None, "a")]
+    renamed = feat.rename_features(feat.select_columns(out, drop=["code"]), {"score": "rate"})
+    assert "rate" in renamed.columns and "code" not in renamed.columns
+    vec = feat.assemble_features(spark.createDataFrame([("1", 1.0, 2.0, 0)],
+                                                       "pdt_id string, x double, y double, label int"),
+                                 ["x", "y"], "label")
+    assert vec.columns == ["pdt_id", "features", "label"]
+    assert list(vec.first().features) == [1.0, 2.0]
+    prices = spark.createDataFrame([("1", 5.0)], "pdt_id string, price double")
+    assert feat.join_price(vec, prices).count() == 1
+    assert feat.attach_columns(vec, prices.withColumnRenamed("price", "p")).count() == 1
