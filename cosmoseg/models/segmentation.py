@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cosmoseg.functions import FEATURE_COLUMNS
 from cosmoseg.operators.features import MinMaxScaler
+from cosmoseg.session import right_sized
 
 
 def _sq_dist(cols: list[str], centre: list[float]) -> Column:
@@ -33,41 +34,39 @@ def nearest_centre(cols: list[str], centres: list[list[float]]) -> Column:
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def _means(df: DataFrame, cols: list[str], k: int) -> dict[int, list[float]]:
-    rows = df.groupBy("__c").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    return {r["__c"]: [float(r[c]) for c in cols] for r in rows}
-
-
 def lloyd_fixed_point(df: DataFrame, cols: list[str], centres: list[list[float]],
-                      max_steps: int = 100) -> tuple[DataFrame, list[list[float]]]:
-    """Assigns rows to their nearest centre and moves centres to cluster means until the
-    assignment no longer changes. An emptied cluster restarts at the row farthest from
-    its centre."""
+                      max_steps: int = 200) -> tuple[DataFrame, list[list[float]]]:
+    """Moves centres to cluster means until no row changes cluster.
+
+    Each step is one aggregation over the same input: it assigns rows to the current
+    centres, averages every cluster and counts the rows whose cluster differs from the
+    previous step's. When none differs, the centres are the means of their own clusters
+    and every row is at its nearest centre. An emptied cluster restarts at the row
+    farthest from its centre. Only k rows of means reach the driver per step.
+    """
     k = len(centres)
-    current = df.withColumn("__c", nearest_centre(cols, centres)).cache()
+    previous: list[list[float]] | None = None
     for _ in range(max_steps):
-        means = _means(current, cols, k)
+        now = nearest_centre(cols, centres)
+        moved = (now != nearest_centre(cols, previous)).cast("int") if previous else F.lit(1)
+        rows = df.groupBy(now.alias("__c")).agg(
+            *[F.avg(c).alias(c) for c in cols], F.sum(moved).alias("__moved")).collect()
+        changed = sum(r["__moved"] for r in rows)
+        if previous is not None and changed == 0:
+            break
+        means = {r["__c"]: [float(r[c]) for c in cols] for r in rows}
         for j in range(k):
             if j not in means:
-                far = current.withColumn("__d", _sq_dist(cols, centres[j]))
+                far = df.withColumn("__d", _sq_dist(cols, centres[j]))
                 row = far.orderBy(F.desc("__d")).select(*cols).first()
                 means[j] = [float(row[c]) for c in cols]
-        new_centres = [means[j] for j in range(k)]
-        moved = current.withColumn("__n", nearest_centre(cols, new_centres))
-        changed = moved.filter(F.col("__n") != F.col("__c")).count()
-        centres = new_centres
-        nxt = moved.drop("__c").withColumnRenamed("__n", "__c").cache()
-        nxt.count()
-        current.unpersist()
-        current = nxt
-        if changed == 0:
-            break
-    return current, centres
+        previous, centres = centres, [means[j] for j in range(k)]
+    return df.withColumn("__c", nearest_centre(cols, centres)), centres
 
 
 def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int = 1,
                     scale: bool = False, cols: list[str] = FEATURE_COLUMNS,
-                    max_iter: int = 30, parallel: int = 10) -> DataFrame:
+                    max_iter: int = 20, parallel: int = 10) -> DataFrame:
     """Every feature row with ``cluster`` 0..k-1, numbered by ascending mean price.
 
     The ``n_init`` starts are independent Spark jobs and run concurrently; only the k
@@ -77,8 +76,8 @@ def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int
     space = features
     if scale:
         space = MinMaxScaler.fit(features, cols).transform(features)
-    vec = VectorAssembler(inputCols=cols, outputCol="__v").transform(space).select(
-        "pdt_id", *cols, "__v").cache()
+    vec = right_sized(VectorAssembler(inputCols=cols, outputCol="__v").transform(space).select(
+        "pdt_id", *cols, "__v"))
 
     def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-4, featuresCol="__v",

@@ -20,6 +20,7 @@ from cosmoseg.operators import sampling
 from cosmoseg.operators.features import MinMaxScaler
 from cosmoseg.plans.features import load_frames
 from cosmoseg.sources.inputs import read_table
+from cosmoseg.session import right_sized
 from cosmoseg.sources.store import TableStore
 
 MODEL_ORDER = ["knn", "logistic", "tree", "soft_vote", "random_forest", "boosted_trees"]
@@ -65,11 +66,11 @@ class TrainedModels:
 def train_models(labelled: DataFrame, which: list[str] = MODEL_ORDER, rounds: int = 20,
                  n_trees: int = 1000, seed: int = 1, fit_on: str = "train") -> TrainedModels:
     """Splits 80/20 by label, scales by the training rows and fits the chosen models."""
-    split = sampling.stratified_split(labelled, "label", 0.2, seed).cache()
+    split = right_sized(sampling.stratified_split(labelled, "label", 0.2, seed))
     train = split.filter(F.col("role") == "train")
     test = split.filter(F.col("role") == "test")
     scaler = MinMaxScaler.fit(train, FEATURE_COLUMNS)
-    fit_rows = scaler.transform(train if fit_on == "train" else test).cache()
+    fit_rows = right_sized(scaler.transform(train if fit_on == "train" else test))
     cols = FEATURE_COLUMNS
     models: dict[str, clf.Model] = {}
     need = set(which) | (set(VOTERS) if "soft_vote" in which else set())
@@ -93,8 +94,8 @@ def _labelled_segments(segments: DataFrame) -> DataFrame:
 
 
 def _comparison(trained: TrainedModels, which: list[str]) -> DataFrame:
-    train_s = trained.scaled(trained.train).cache()
-    test_s = trained.scaled(trained.test).cache()
+    train_s = right_sized(trained.scaled(trained.train))
+    test_s = right_sized(trained.scaled(trained.test))
     rows = []
     for name in which:
         model = trained.models[name]

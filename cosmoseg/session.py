@@ -64,3 +64,20 @@ def store_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+ROWS_PER_PARTITION = 100_000
+
+
+def right_sized(df, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION):
+    """``df`` cached in about one partition per ``rows_per_partition`` rows.
+
+    Iterative fits (k-means, L-BFGS, boosting) run one Spark job per iteration; a small
+    input spread over many partitions pays task overhead on every one of them, while a
+    large input still gets as many partitions as its size calls for.
+    """
+    n = rows if rows is not None else df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    out = df.repartition(parts).cache()
+    out.count()
+    return out
