@@ -246,5 +246,5 @@ def upsert_review_snapshots(spark: SparkSession, data_dir: str,
     """Keeps each product's latest review snapshot and writes ``review_snapshots``."""
     store = store or TableStore(spark)
     stored = read_table(spark, data_dir, "review_detail")
-    parsed = pages.review_rows(parsed_reviews(spark, data_dir))
+    parsed = _materialise(pages.review_rows(parsed_reviews(spark, data_dir)))
     return store.replace_table(latest_snapshots(stored, parsed), "review_snapshots")

@@ -7,6 +7,7 @@ once per job by ``train_models`` and shared by every output of that job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,20 +73,24 @@ def train_models(labelled: DataFrame, which: list[str] = MODEL_ORDER, rounds: in
     scaler = MinMaxScaler.fit(train, FEATURE_COLUMNS)
     fit_rows = right_sized(scaler.transform(train if fit_on == "train" else test))
     cols = FEATURE_COLUMNS
-    models: dict[str, clf.Model] = {}
     need = set(which) | (set(VOTERS) if "soft_vote" in which else set())
-    if "knn" in need:
-        models["knn"] = clf.fit_knn(fit_rows, cols)
-    if "logistic" in need:
-        models["logistic"] = clf.fit_logistic_ovr(fit_rows, cols)
-    if "tree" in need:
-        models["tree"] = clf.fit_decision_tree(fit_rows, cols, seed=11)
-    if "soft_vote" in need:
-        models["soft_vote"] = clf.soft_vote([models[v] for v in VOTERS])
-    if "random_forest" in need:
-        models["random_forest"] = clf.fit_random_forest(fit_rows, cols, n_trees=n_trees, seed=seed)
-    if "boosted_trees" in need:
-        models["boosted_trees"] = clf.fit_boosted_trees(fit_rows, cols, rounds=rounds, seed=seed)
+    fitters = {
+        "knn": lambda: clf.fit_knn(fit_rows, cols),
+        "logistic": lambda: clf.fit_logistic_ovr(fit_rows, cols),
+        "tree": lambda: clf.fit_decision_tree(fit_rows, cols, seed=11),
+        "random_forest": lambda: clf.fit_random_forest(fit_rows, cols, n_trees=n_trees, seed=seed),
+        "boosted_trees": lambda: clf.fit_boosted_trees(fit_rows, cols, rounds=rounds, seed=seed),
+    }
+    # The fits are independent Spark jobs; they run concurrently.
+    names = [n for n in fitters if n in need]
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        fitted = dict(zip(names, pool.map(lambda n: fitters[n](), names)))
+    models: dict[str, clf.Model] = {}
+    for name in MODEL_ORDER:
+        if name == "soft_vote" and "soft_vote" in need:
+            models[name] = clf.soft_vote([fitted[v] for v in VOTERS])
+        elif name in fitted:
+            models[name] = fitted[name]
     return TrainedModels(split, train, test, scaler, models)
 
 
@@ -96,13 +101,15 @@ def _labelled_segments(segments: DataFrame) -> DataFrame:
 def _comparison(trained: TrainedModels, which: list[str]) -> DataFrame:
     train_s = right_sized(trained.scaled(trained.train))
     test_s = right_sized(trained.scaled(trained.test))
-    rows = []
-    for name in which:
+    def score(name: str):
         model = trained.models[name]
         n_train, c_train = evaluation.accuracy_counts(model.predict(train_s))
         n_test, c_test = evaluation.accuracy_counts(model.predict(test_s))
-        rows.append((name, n_train, n_test, c_train / n_train if n_train else None,
-                     c_test / n_test if n_test else None))
+        return (name, n_train, n_test, c_train / n_train if n_train else None,
+                c_test / n_test if n_test else None)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(which))) as pool:
+        rows = list(pool.map(score, which))
     spark = trained.train.sparkSession
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, "
                                        "train_accuracy double, test_accuracy double")
@@ -142,7 +149,7 @@ def _shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_shoppers(trained: TrainedModels, shoppers: DataFrame) -> DataFrame:
     """Each shopper's segment by the soft-vote ensemble, after the training scaler."""
-    scaled = trained.scaled(shoppers).withColumnRenamed("user_id", "pdt_id")
+    scaled = right_sized(trained.scaled(shoppers).withColumnRenamed("user_id", "pdt_id"))
     voted = trained.models["soft_vote"].predict(scaled)
     return voted.select(F.col("pdt_id").cast("bigint").alias("user_id"),
                         F.col("prediction").alias("cluster"), "probability")

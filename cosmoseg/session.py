@@ -67,6 +67,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 ROWS_PER_PARTITION = 100_000
+MIN_ROWS_PER_PARTITION = 1_000
 
 
 def right_sized(df, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION):
@@ -74,10 +75,13 @@ def right_sized(df, rows: int | None = None, rows_per_partition: int = ROWS_PER_
 
     Iterative fits (k-means, L-BFGS, boosting) run one Spark job per iteration; a small
     input spread over many partitions pays task overhead on every one of them, while a
-    large input still gets as many partitions as its size calls for.
+    large input still gets as many partitions as its size calls for. Inputs of a few
+    thousand rows still use every core (with at least 1,000 rows per partition), since
+    forests and neighbour joins do much work per row.
     """
     n = rows if rows is not None else df.count()
-    parts = max(1, -(-n // rows_per_partition))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, -(-n // rows_per_partition), min(cores, n // MIN_ROWS_PER_PARTITION))
     out = df.repartition(parts).cache()
     out.count()
     return out
