@@ -70,8 +70,16 @@ def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: i
     """
     carry = carry or []
     dims = len(cols)
+    tcols = [f"t{i}" for i in range(dims)]
+    xcols = [f"x{i}" for i in range(dims)]
     t = train.select(F.col(train_key).alias("n"), *_coords("t", cols), *[F.col(c) for c in carry])
-    q = query.select(F.col(query_key).alias("q"), *_coords("x", cols))
+    # Of identical training vectors only the k smallest keys can ever be chosen, so at most
+    # k are kept per vector (the rank filter trims in each task before the shuffle).
+    t = (t.withColumn("__r", F.row_number().over(Window.partitionBy(*tcols).orderBy("n")))
+         .filter(F.col("__r") <= k).drop("__r")).cache()
+    queries = query.select(F.col(query_key).alias("q"), *_coords("x", cols))
+    # Identical query vectors share one answer: search once per distinct vector.
+    q = queries.select(*xcols).distinct().withColumn("qid", F.xxhash64(*xcols)).cache()
     n_train = t.count()
     if n_train == 0:
         return query.sparkSession.createDataFrame(
@@ -110,11 +118,13 @@ def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: i
                      lambda j: F.element_at(F.col("pd"), j + 1) <= F.element_at(reach_lit, j + 1))
     copies = t.select("n", *[f"t{i}" for i in range(dims)], *carry,
                       F.explode(cells).alias("cell"))
-    pairs = q.select("q", *[f"x{i}" for i in range(dims)], "cell").join(copies, "cell")
+    pairs = q.select("qid", *xcols, "cell").join(copies, "cell")
     pairs = pairs.withColumn("dist", _dist_cols("x", "t", dims))
-    w = Window.partitionBy("q").orderBy("dist", "n")
+    w = Window.partitionBy("qid", *xcols).orderBy("dist", "n")
     top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return top.select("q", "n", "dist", F.col("rank").cast("int"), *carry)
+    top = top.select("qid", *xcols, "n", "dist", F.col("rank").cast("int").alias("rank"), *carry)
+    out = queries.withColumn("qid", F.xxhash64(*xcols)).join(top, ["qid", *xcols])
+    return out.select("q", "n", "dist", "rank", *carry)
 
 
 def knn_classify(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
