@@ -95,32 +95,35 @@ def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: i
     q = q.withColumn("cell", _nearest(F.col("pd")))
     q = q.withColumn("own", F.element_at("pd", F.col("cell") + 1)).drop("pd")
 
-    spread = {r["cell"]: r["u"] for r in
-              q.groupBy("cell").agg(F.max("own").alias("u")).collect()}
-    own = t.withColumn("own", F.element_at("pd", F.col("cell") + 1))
-    # k smallest pivot distances per cell: the rank filter lets Spark keep only k rows per
-    # cell in each task before the shuffle, so a crowded cell costs no more than others.
-    ranked = own.withColumn("r", F.row_number().over(
-        Window.partitionBy("cell").orderBy("own"))).filter(F.col("r") <= k)
-    kth = {r["cell"]: r["d"] for r in ranked.groupBy("cell").agg(
-        F.max("own").alias("d"), F.count(F.lit(1)).alias("c")).filter(
-        F.col("c") == k).collect()}
-    reach = []
-    for j in range(len(pivots)):
-        if j not in spread:
-            reach.append(-1.0)
-        elif j in kth:
-            reach.append(2 * spread[j] + kth[j] + EPS * (1 + spread[j] + kth[j]))
-        else:
-            reach.append(math.inf)
+    # Pass 1: each query's k nearest rows of its own cell. Their k-th distance theta(q) is
+    # an upper bound of the query's true k-th neighbour distance (infinite if the cell
+    # holds fewer than k rows).
+    w = Window.partitionBy("qid").orderBy("dist", "n")
+    own_pairs = (q.select("qid", *xcols, "cell")
+                 .join(t.select("n", *tcols, "cell"), "cell")
+                 .withColumn("dist", _dist_cols("x", "t", dims))
+                 .withColumn("r", F.row_number().over(w)).filter(F.col("r") <= k))
+    theta = own_pairs.groupBy("qid").agg(
+        F.when(F.count(F.lit(1)) >= k, F.max("dist")).otherwise(F.lit(math.inf)).alias("theta"))
+    q = q.join(theta, "qid", "left").withColumn(
+        "theta", F.coalesce(F.col("theta"), F.lit(math.inf))).cache()
+    # A training row t can be a neighbour of query q in cell j only if
+    # dist(t, p_j) <= dist(q, p_j) + theta(q); copy it to the cells where that can hold.
+    reach_rows = q.groupBy("cell").agg(F.max(F.col("own") + F.col("theta")).alias("reach"))
+    reach = [-1.0] * len(pivots)
+    for r in reach_rows.collect():
+        reach[r["cell"]] = r["reach"] + EPS * (1 + r["reach"]) if r["reach"] != math.inf \
+            else math.inf
     reach_lit = F.array(*[F.lit(r) for r in reach])
     cells = F.filter(F.sequence(F.lit(0), F.lit(len(pivots) - 1)),
                      lambda j: F.element_at(F.col("pd"), j + 1) <= F.element_at(reach_lit, j + 1))
-    copies = t.select("n", *[f"t{i}" for i in range(dims)], *carry,
-                      F.explode(cells).alias("cell"))
-    pairs = q.select("qid", *xcols, "cell").join(copies, "cell")
-    pairs = pairs.withColumn("dist", _dist_cols("x", "t", dims))
-    w = Window.partitionBy("qid", *xcols).orderBy("dist", "n")
+    copies = t.select("n", *tcols, *carry, F.explode(cells).alias("cell"))
+    # Pass 2: candidates from every cell in reach; pairs farther than theta(q) are dropped
+    # in the join stage, so only a few rows per query reach the ranking window.
+    pairs = q.select("qid", *xcols, "cell", "theta").join(copies, "cell")
+    pairs = pairs.withColumn("dist", _dist_cols("x", "t", dims)).filter(
+        F.col("dist") <= F.col("theta") * (1 + EPS) + EPS)
+    w = Window.partitionBy("qid").orderBy("dist", "n")
     top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     top = top.select("qid", *xcols, "n", "dist", F.col("rank").cast("int").alias("rank"), *carry)
     out = queries.withColumn("qid", F.xxhash64(*xcols)).join(top, ["qid", *xcols])
