@@ -3,18 +3,20 @@
 Method (Voronoi partitioning with triangle-inequality pruning, after Lu, Shen, Chen and
 Ooi, "Efficient processing of k nearest neighbor joins using MapReduce", VLDB 2012):
 
-1. Pick P pivots among the training rows (smallest seeded hash) and give every training and
-   query row the cell of its nearest pivot.
-2. For a query cell j let U_j be the largest query-to-pivot distance in it, and d_j the k-th
-   smallest distance from pivot j to a training row of its own cell; every query in j has
-   its k nearest rows within theta_j = U_j + d_j.
-3. A training row t can be a neighbour of a query in cell j only if
-   dist(t, p_j) <= U_j + theta_j, so t is copied to exactly those cells.
-4. Join queries and copies on the cell id, compute exact distances and keep the k
-   nearest per query (ties broken by the smaller key) with a ranked window.
-
-Only pivots and per-cell bounds (P rows) reach the driver. A cell with fewer than k training
-rows has no finite bound and receives every training row, which keeps the result exact.
+1. Identical training vectors are cut to the k with the smallest keys, and identical query
+   vectors are searched once.
+2. P pivots are picked among the training rows (smallest seeded hash); every row gets the
+   cell of its nearest pivot.
+3. Pass 1 joins each query with the training rows of its own cell only; the k-th smallest
+   distance found, theta(q), bounds the query's true k-th neighbour distance.
+4. A training row t can be a neighbour of a query q of cell j only if
+   dist(t, p_j) <= dist(q, p_j) + theta(q), so t is copied only to cells where that can hold.
+5. Pass 2 joins queries and copies on the cell id, drops pairs farther than theta(q) in the
+   same stage, and ranks the few survivors per query (ties to the smaller key).
+
+Only pivots and one bound per cell (P rows) reach the driver. A cell with fewer than k
+training rows gets an infinite bound and receives every training row, which keeps the
+result exact.
 """
 
 from __future__ import annotations
