@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cosmoseg.operators.skew import salted_join
+
 PRODUCT_COLUMNS = ["pdt_id", "product_name", "brand_name", "price", "review_num", "crawled_at"]
 
 
@@ -13,13 +15,16 @@ def join_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Inner equi-join of product rows and review rows on the exact ``pdt_id`` text.
 
     Repeated ids multiply (m product rows x n review rows). A pinned best seller makes
-    the pairs skewed; adaptive execution splits the skewed partitions of the join.
+    the pairs skewed, so ids holding more than 0.1% of the review rows are split over 32
+    tasks (``salted_join``).
     """
     p = products.select(*[F.col(c) for c in PRODUCT_COLUMNS[:-1]],
                         F.col("crawled_at").alias("product_crawled_at"))
     r = reviews.select("pdt_id", "review_detailquestion", "response", "response_percent",
                        "response_pos", F.col("crawled_at").alias("review_crawled_at"))
-    return p.join(r, "pdt_id", "inner")
+    joined = salted_join(r, p, "pdt_id")
+    return joined.select(*PRODUCT_COLUMNS[:-1], "product_crawled_at", "review_detailquestion",
+                         "response", "response_percent", "response_pos", "review_crawled_at")
 
 
 def mean_price(products: DataFrame, answered_ids: DataFrame) -> DataFrame:
