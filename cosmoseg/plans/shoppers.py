@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from cosmoseg.functions import SCORE_FEATURES
+from cosmoseg.operators import dominance
 from cosmoseg.operators import profiles as prof
+from cosmoseg.plans.sql_parts import FEATURE_CTES
 from cosmoseg.sources.inputs import read_table
 from cosmoseg.sources.store import TableStore
 
@@ -22,6 +27,21 @@ def encode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.encode_profiles(prof.latest_valid(valid))
 
 
+def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies each shopper's wishes as a product filter: how many products have every
+    score at least the wish, a price within the budget and the shopper's skin type, and
+    which of them is cheapest (ties to the smaller pdt_id)."""
+    from cosmoseg.plans.features import load_frames
+
+    shoppers = clean_profiles(spark, data_dir).withColumnRenamed("skin_type", "skin")
+    features = load_frames(spark, data_dir).features
+    skin = (F.when(F.col("skintype_a") == 1, "a").when(F.col("skintype_b") == 1, "b")
+            .when(F.col("skintype_c") == 1, "c").when(F.col("skintype_d") == 1, "d"))
+    products = features.withColumn("skin", skin)
+    return dominance.dominating_counts(shoppers, products, "skin", SCORE_FEATURES, "price",
+                                       "user_id", "pdt_id")
+
+
 VALID_PROFILES_CTE = """valid AS (
   SELECT user_id, spreadability, irritation, stickiness, scent, price,
          lower(regexp_replace(skin_type, '^\\s+|\\s+$', '', 'g')) AS skin_type, answered_at
@@ -46,3 +66,17 @@ SELECT user_id, spreadability, irritation, stickiness, scent, price,
        CAST(skin_type = 'a' AS INTEGER) AS skintype_a, CAST(skin_type = 'b' AS INTEGER) AS skintype_b,
        CAST(skin_type = 'c' AS INTEGER) AS skintype_c, CAST(skin_type = 'd' AS INTEGER) AS skintype_d
 FROM latest"""
+
+FILTER_MATCH_COUNTS_SQL = "WITH " + VALID_PROFILES_CTE + """,
+""" + FEATURE_CTES[len("WITH "):] + """,
+matched AS (
+  SELECT s.user_id, f.pdt_id, f.price
+  FROM latest s JOIN features f
+    ON f.spreadability >= s.spreadability AND f.irritation >= s.irritation
+   AND f.stickiness >= s.stickiness AND f.scent >= s.scent AND f.price <= s.price
+   AND ((s.skin_type = 'a' AND f.skintype_a = 1) OR (s.skin_type = 'b' AND f.skintype_b = 1)
+     OR (s.skin_type = 'c' AND f.skintype_c = 1) OR (s.skin_type = 'd' AND f.skintype_d = 1)))
+SELECT s.user_id, CAST(count(m.pdt_id) AS BIGINT) AS matches,
+       arg_min(m.pdt_id, (m.price, m.pdt_id)) AS cheapest_pdt_id
+FROM latest s LEFT JOIN matched m ON s.user_id = m.user_id
+GROUP BY s.user_id"""
