@@ -29,3 +29,15 @@ def test_stream_snapshots_equal_upsert_from_pages(spark, tmp_path):
     empty = spark.createDataFrame([], catalog.schemas.REVIEW_DETAIL)
     expected = catalog.latest_snapshots(empty, parsed)
     assert_same_rows(streamed, expected.toPandas())
+
+
+def test_stream_recommendations_match_batch_and_restart(spark, tmp_path):
+    from cosmoseg.plans import models
+
+    path = data_dir("sf0.001")
+    store = TableStore(spark, str(tmp_path / "store"))
+    streamed = jobs.stream_recommendations(spark, path, store=store)
+    batch = models.recommend_products(spark, path, store=TableStore(spark, str(tmp_path / "b")))
+    assert_same_rows(streamed.select("user_id", "cluster", "pdt_id"), batch.toPandas())
+    again = jobs.stream_recommendations(spark, path, store=store)
+    assert_same_rows(again, streamed.toPandas())
