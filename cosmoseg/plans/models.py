@@ -29,11 +29,17 @@ VOTERS = ["knn", "logistic", "tree"]
 
 
 def segment_products(spark: SparkSession, data_dir: str, k: int = 5, n_init: int = 10,
-                     seed: int = 1, scale: bool = False,
-                     store: TableStore | None = None) -> DataFrame:
-    """Clusters the feature rows into k segments and replaces the ``segments`` table."""
+                     seed: int = 1, scale: bool = False, store: TableStore | None = None,
+                     features: DataFrame | None = None) -> DataFrame:
+    """Clusters the feature rows into k segments and replaces the ``segments`` table.
+
+    ``features`` (e.g. the stored ``features`` table) is used when given; otherwise the
+    feature rows are built from the raw tables in ``data_dir``.
+    """
     store = store or TableStore(spark)
-    features = load_frames(spark, data_dir).features.cache()
+    if features is None:
+        features = load_frames(spark, data_dir).features
+    features = features.cache()
     segments = segmentation.kmeans_segments(features, k=k, n_init=n_init, seed=seed, scale=scale)
     out = store.replace_table(segments, "segments")
     features.unpersist()
@@ -185,8 +191,8 @@ def recommend_from_reviews(spark: SparkSession, data_dir: str, seed: int = 1, ro
     from cosmoseg.plans.features import build_features
 
     store = store or TableStore(spark)
-    build_features(spark, data_dir, store=store)
-    segments = segment_products(spark, data_dir, n_init=n_init, store=store)
+    features = build_features(spark, data_dir, store=store)
+    segments = segment_products(spark, data_dir, n_init=n_init, store=store, features=features)
     trained = train_models(_labelled_segments(segments), MODEL_ORDER, rounds=rounds)
     store.replace_table(_comparison(trained, MODEL_ORDER), "model_comparison")
     recs = recommend(segments, trained, _shoppers(spark, data_dir), seed)
