@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cosmoseg.session import checkpoint_dir
 
-LEAF_ROWS = 16
+LEAF_ROWS = 64
 MAX_DEPTH = 20
 
 
