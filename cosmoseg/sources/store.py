@@ -1,11 +1,15 @@
 """The library's own tables: typed Parquet folders under one store root.
 
-Appends never de-duplicate rows by value (reruns of a crawl may store a card twice), but
+Appended tables are one folder of files; replaced (derived) tables keep one folder per
+version and are read at their newest complete version. Appends never de-duplicate rows by value (reruns of a crawl may store a card twice), but
 the ingest jobs pass ``skip_done_on`` so a page already stored is never appended again.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,12 +26,29 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        fs = path.getFileSystem(jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(jsc.hadoopConfiguration())
+
+    def exists(self, name: str) -> bool:
+        path, fs = self._fs(self.path(name) + "/_SUCCESS")
+        return bool(fs.exists(path)) or self.latest_version(name) is not None
+
+    def latest_version(self, name: str) -> str | None:
+        """Folder of the newest complete version of a replaced table, if any."""
+        path, fs = self._fs(self.path(name))
+        if not fs.exists(path):
+            return None
+        done = []
+        for status in fs.listStatus(path):
+            child = status.getPath()
+            if status.isDirectory() and child.getName().startswith("v="):
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")
+                if fs.exists(marker):
+                    done.append(child.getName())
+        return f"{self.path(name)}/{max(done)}" if done else None
 
     def ensure_table(self, name: str, schema: T.StructType) -> None:
         """Creates an empty typed table when it does not exist yet."""
@@ -35,10 +56,11 @@ class TableStore:
             self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
 
     def scan_table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """All rows of an appended table, or the newest version of a replaced one."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.latest_version(name) or self.path(name))
 
     def append_rows(self, df: DataFrame, name: str, schema: T.StructType | None = None,
                     skip_done_on: str | None = None) -> None:
@@ -57,9 +79,11 @@ class TableStore:
         out.write.mode("append").parquet(self.path(name))
 
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Rewrites a derived table from ``df`` and returns the stored rows.
+        """Writes ``df`` as the new version of a derived table and returns the stored rows.
 
-        ``df`` must not read the table it replaces; jobs materialise such inputs first.
+        Each replacement is a new folder ``v=<time>-<id>``; readers take the newest complete
+        one, so a reader never sees a half-written table and nothing is deleted.
         """
-        df.write.mode("overwrite").parquet(self.path(name))
+        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
         return self.scan_table(name)

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,16 @@ def _run(stream: DataFrame, store: TableStore, name: str,
 
 
 def _write_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
-    changes.write.mode("overwrite").parquet(store.path(f"{table}/batch_id={batch_id}"))
+    """Appends a batch's changed keys under its ``batch_id``. A replayed batch writes the
+    same rows again, which the latest-change read collapses."""
+    changes.write.mode("append").parquet(store.path(f"{table}/batch_id={batch_id}"))
 
 
 def _current(store: TableStore, table: str, key: str) -> DataFrame:
     """Latest change per key of a change log."""
     log = store.spark.read.parquet(store.path(table))
     cols = [c for c in log.columns if c not in (key, "batch_id")]
-    best = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+    best = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("batch_id", *cols)).alias("r"))
     return best.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
@@ -171,8 +174,8 @@ def stream_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The changed shoppers are written once per batch and read back, so the scoring
         # jobs below plan against a plain table instead of the micro-batch.
-        staged = store.path(f"_staging/recommendations/batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(staged)
+        staged = store.path(f"_staging/recommendations/batch_id={batch_id}/{uuid.uuid4().hex}")
+        batch.write.parquet(staged)
         shoppers = spark.read.parquet(staged)
         recs = plans.recommend(segments, trained, prof.encode_profiles(shoppers), seed)
         changes = recs.join(shoppers.select("user_id", "answered_at"), "user_id")
