@@ -36,7 +36,10 @@ def running_total(df: DataFrame, order_cols: list[str], value: str, out: str = "
     """Adds ``out``: the sum of ``value`` over all rows ordered strictly before each row.
 
     ``order_cols`` must give a total order. Rows with the same leading value always fall
-    in the same range, so the order inside a range decides their ties.
+    in the same range, so the order inside a range decides their ties. An input of fewer
+    than ``rows_per_range`` rows is a single range (its window then shows as one
+    partition); larger inputs get one range per ``rows_per_range`` rows, ranked in
+    parallel.
     """
     n = df.count()
     ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
