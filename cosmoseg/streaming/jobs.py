@@ -7,7 +7,8 @@
   Spark's streaming aggregation state (``max_by`` in update mode), so an older fetch or
   submission that arrives late never replaces a newer one. Each batch's changed keys go
   to a change log partitioned by ``batch_id``; the current table is the latest change per
-  key.
+  key. After each run the current state is written as a new compacted version, so later
+  reads only scan the batches logged since.
 """
 
 from __future__ import annotations
@@ -45,11 +46,27 @@ def _write_changes(store: TableStore, table: str, changes: DataFrame, batch_id:
 
 
 def _current(store: TableStore, table: str, key: str) -> DataFrame:
-    """Latest change per key of a change log."""
+    """Latest change per key: the newest compacted state plus the batches logged after it
+    (older batch partitions are pruned by ``batch_id``)."""
     log = store.spark.read.parquet(store.path(table))
     cols = [c for c in log.columns if c not in (key, "batch_id")]
-    best = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("batch_id", *cols)).alias("r"))
-    return best.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
+    compacted = store.latest_version(f"{table}_compacted")
+    if compacted is not None:
+        base = store.spark.read.parquet(compacted)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        upto = -1 if upto is None else upto
+        log = base.select(key, *cols, "batch_id").unionByName(
+            log.filter(F.col("batch_id") > upto).select(key, *cols, "batch_id"))
+    best = log.groupBy(key).agg(
+        F.max_by(F.struct(*cols, "batch_id"), F.struct("batch_id", *cols)).alias("r"))
+    return best.select(key, *[F.col(f"r.{c}").alias(c) for c in cols + ["batch_id"]])
+
+
+def _compact(store: TableStore, table: str, key: str) -> DataFrame:
+    """Writes the current state as a new version of ``<table>_compacted`` (each row keeps
+    the batch it came from) and returns it without the batch column."""
+    current = store.replace_table(_current(store, table, key), f"{table}_compacted")
+    return current.drop("batch_id")
 
 
 def stream_listing_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
@@ -148,7 +165,7 @@ def stream_review_snapshots(spark: SparkSession, data_dir: str, store: TableStor
                                     F.col("b.answers").alias("answers")), batch_id)
 
     _run(best, store, "stream_review_snapshots", handle, output_mode="update")
-    current = _current(store, "review_snapshot_changes", "pdt_id")
+    current = _compact(store, "review_snapshot_changes", "pdt_id")
     rows = current.select("pdt_id", "crawled_at", F.explode("answers").alias("a"))
     return rows.select("pdt_id", "a.review_detailquestion", "a.response", "a.response_percent",
                        "a.response_pos", "crawled_at")
@@ -183,5 +200,5 @@ def stream_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_
                        changes.select("user_id", "answered_at", "cluster", "pdt_id"), batch_id)
 
     _run(latest, store, "stream_recommendations", handle, output_mode="update")
-    return _current(store, "recommendation_changes", "user_id").select(
+    return _compact(store, "recommendation_changes", "user_id").select(
         "user_id", "answered_at", "cluster", "pdt_id")
