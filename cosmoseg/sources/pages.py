@@ -237,3 +237,8 @@ def align_fields(df: DataFrame, array_cols: list[str], pos: str = "item_pos") ->
                        .alias(pos, "__z"))
     return zipped.select(*keep, F.col(pos).cast("int").alias(pos),
                          *[F.col(f"__z.{c}").alias(c) for c in array_cols], "aligned")
+
+
+def extract_listing(pages_df: DataFrame) -> DataFrame:
+    """Name, brand, price and review count of every card, read inside each card."""
+    return listing_cards(pages_df)
