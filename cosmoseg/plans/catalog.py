@@ -248,3 +248,34 @@ def upsert_review_snapshots(spark: SparkSession, data_dir: str,
     stored = read_table(spark, data_dir, "review_detail")
     parsed = _materialise(pages.review_rows(parsed_reviews(spark, data_dir)))
     return store.replace_table(latest_snapshots(stored, parsed), "review_snapshots")
+
+
+SCAN_LISTING_PAGES_SQL = """
+WITH stats AS (
+  SELECT url, count(*) AS fetches,
+         count(*) FILTER (WHERE status = 200 AND contains(html, '</html>')) AS usable,
+         max(fetched_at) FILTER (WHERE status = 200 AND contains(html, '</html>'))
+           AS latest_fetched_at
+  FROM listing_pages GROUP BY url),
+cats AS (SELECT split_part(url, '?', 1) AS category, max(page_no) AS last
+         FROM listing_pages GROUP BY 1),
+wanted AS (SELECT category, CAST(n AS INTEGER) AS page_no,
+                  category || '?page=' || CAST(n AS VARCHAR) AS url
+           FROM cats, range(1, last + 1) AS r(n))
+SELECT w.url, w.category, w.page_no, CAST(coalesce(s.fetches, 0) AS BIGINT) AS fetches,
+       CAST(coalesce(s.usable, 0) AS BIGINT) AS usable, s.latest_fetched_at,
+       coalesce(s.usable, 0) = 0 AS missing
+FROM wanted w LEFT JOIN stats s ON w.url = s.url"""
+
+SCAN_PRODUCT_PAGES_SQL = """
+WITH stats AS (
+  SELECT url, count(*) AS fetches,
+         count(*) FILTER (WHERE status = 200 AND contains(html, '</html>')) AS usable,
+         max(fetched_at) FILTER (WHERE status = 200 AND contains(html, '</html>'))
+           AS latest_fetched_at
+  FROM product_pages GROUP BY url),
+ids AS (SELECT DISTINCT pdt_id, 'https://shop.example/Product/' || pdt_id AS url FROM products)
+SELECT i.pdt_id, i.url, CAST(coalesce(s.fetches, 0) AS BIGINT) AS fetches,
+       CAST(coalesce(s.usable, 0) AS BIGINT) AS usable, s.latest_fetched_at,
+       coalesce(s.usable, 0) = 0 AS missing
+FROM ids i LEFT JOIN stats s ON i.url = s.url"""

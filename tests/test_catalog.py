@@ -125,3 +125,13 @@ def test_snapshots_keep_one_time_per_product(spark):
     latest = stored.groupBy("pdt_id").agg(F.max("crawled_at").alias("m"))
     joined = snaps.select("pdt_id", "crawled_at").distinct().join(latest, "pdt_id")
     assert joined.filter(F.col("crawled_at") < F.col("m")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["scan_listing_pages", "scan_product_pages"])
+def test_scans_match_sql(spark, name, folder):
+    from tests.conftest import assert_same_rows, duck
+
+    path = data_dir(folder)
+    expected = duck(path).execute(getattr(catalog, name.upper() + "_SQL")).df()
+    assert_same_rows(getattr(catalog, name)(spark, path), expected)
