@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Named character references decoded by html_unescape (the XML set plus &nbsp;).
 NAMED_ENTITIES: dict[str, str] = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
+    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0",
 }
 
 _INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
