@@ -18,7 +18,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later uses neither repeat the work nor depend on executors that may be lost meanwhile.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
