@@ -22,7 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Deletes passages that repeat an earlier document's, and documents left without text."""
-    return repeats.drop_repeated_lines(docs)
+    left = repeats.drop_repeated_lines(docs)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

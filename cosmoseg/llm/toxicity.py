@@ -17,7 +17,9 @@ SIZES, BITS = (4, 5, 6), 20
 #: The model is fitted on at most so many labelled texts, chosen by a hash of their ids.
 MAX_LABELLED = 20_000
 #: ... and looks at so many n-grams: those whose share differs most surely between the classes.
-FEATURES = 20_000
+FEATURES = 4_000
+#: N-grams in fewer of the labelled texts than this are left out.
+MIN_TEXTS = 3
 THRESHOLD = 0.3
 #: Texts are scored in pieces of so many bytes, which bounds memory for very long ones.
 PIECE = 1 << 20
@@ -61,7 +63,7 @@ def fit_logistic(rows: list[np.ndarray], scale: np.ndarray, toxic: np.ndarray,
                  steps: int = 500, decay: float = 1e-3) -> tuple[np.ndarray, float]:
     """Logistic regression on the features present in each row, each with its own scale."""
     sizes = np.array([len(r) for r in rows])
-    columns, owner = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), sizes)
+    columns, owner = np.concatenate(rows).astype(np.intp), np.repeat(np.arange(len(rows)), sizes)
     values = scale[columns]
     weights, bias = np.zeros(len(scale)), float(np.log((toxic.mean() + 1e-6) / (1 - toxic.mean() + 1e-6)))
     norm = np.bincount(owner, values ** 2, len(rows))
@@ -103,6 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
     sums = (texts.mapInArrow(counted, "gram long, clean long, toxic long")
             .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .filter(f"clean + toxic >= {MIN_TEXTS} or gram = {1 << BITS}")
             .toPandas())  # at most 2**BITS + 1 rows
     counts = np.zeros((2, (1 << BITS) + 1))
     counts[:, sums["gram"]] = sums[["clean", "toxic"]].to_numpy().T
@@ -112,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     clean, toxic = counts[:, :-1]
     ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
     sure = np.abs(ratio) / np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
-    sure[toxic + clean < 3] = 0
+    sure[toxic + clean < MIN_TEXTS] = 0
     best = np.sort(np.argsort(-sure, kind="stable")[:FEATURES])
     wanted = np.zeros(1 << BITS, bool)
     wanted[best] = True
