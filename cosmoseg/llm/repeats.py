@@ -131,9 +131,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
 
     Earlier means in a document with a smaller doc_id, or further up in the same one; the first
     copy of a run stays, as do shorter runs however often they occur. Lines count as equal if
-    they differ only in spaces at their ends. Documents that keep no line are dropped; null and
+    they differ only in spaces at their ends. Documents that keep no words are dropped; null and
     empty texts stay as they are. ``removed`` names a column for the number of lines deleted, with
-    which documents that keep no line stay, with an empty text.
+    which documents that keep no words stay as well.
     """
     key, cuts = "repeats__key", "repeats__cuts"  # names that ``docs`` will not have
     found = tables.stored(later_copies(docs, min_words).toDF(key, cuts), "cuts")
@@ -148,7 +148,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     rest = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
     if removed:
         return joined.select(*rest, F.coalesce(gone, F.lit(0)).cast("long").alias(removed))
-    return joined.filter(F.col(cuts).isNull() | (gone < F.size(lines))).select(*rest)
+    words_left = F.length(F.translate(text, " \t\r\n\f\v", "")) > 0
+    return joined.filter(F.col(cuts).isNull() | words_left).select(*rest)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,11 +128,17 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)],
                                              ["features", "toxic"])
 
-    kept = texts.mapInArrow(reduced, "features binary, toxic int").toPandas().sort_values(
-        ["features", "toxic"])
-    weights = np.zeros(1 << BITS)
-    weights[best], bias = fit_logistic([np.frombuffer(x, "<u4") for x in kept["features"]],
-                                       ratio[best], kept["toxic"].to_numpy(float))
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["features", "toxic"])
+        weights, bias = fit_logistic([np.frombuffer(x, "<u4") for x in rows["features"]],
+                                     ratio[best], rows["toxic"].to_numpy(float))
+        return pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias]})
+
+    # one task fits the model, since the number of labelled texts is bounded
+    found = (texts.mapInArrow(reduced, "features binary, toxic int").groupBy()
+             .applyInPandas(fitted, "weights binary, bias double").head())
+    weights, bias = np.zeros(1 << BITS), found["bias"]
+    weights[best] = np.frombuffer(found["weights"])
     return Model(weights, bias)
 
 
@@ -140,9 +147,7 @@ def score(docs: DataFrame, model: Model, out: str = "toxicity") -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB
 
     @F.pandas_udf("double")
-    def scored(texts):
-        import pandas as pd
-
+    def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(sent.value.score(texts.tolist()))
 
     return docs.withColumn(out, scored("text"))
