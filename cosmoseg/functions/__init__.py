@@ -3,7 +3,6 @@
 from cosmoseg.functions.text import (
     contains_any,
     count_or_zero,
-    format_text,
     html_text,
     html_unescape,
     last_path_segment,
@@ -25,6 +24,6 @@ from cosmoseg.functions.vocab import (
 __all__ = [
     "ANSWER_CODES", "FEATURE_COLUMNS", "MAKEUP_KEYWORDS", "QUESTION_KEYWORDS",
     "SCORE_FEATURES", "SKIN_LETTERS", "answer_code", "contains_any", "count_or_zero",
-    "format_text", "html_text", "html_unescape", "last_path_segment", "parse_int",
+    "html_text", "html_unescape", "last_path_segment", "parse_int",
     "parse_percent", "question_feature", "strip_thousands",
 ]

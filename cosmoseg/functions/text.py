@@ -6,13 +6,16 @@ whole-stage code generation and never ship rows to Python workers.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references decoded by html_unescape (the XML set plus &nbsp;).
+# The most frequent named character references, checked before the standard's full table.
 NAMED_ENTITIES: dict[str, str] = {
     "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0",
 }
+INVALID_CHARACTER = "\ufffd"
 
 _INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -37,11 +40,6 @@ def parse_percent(text: Column) -> Column:
     return parse_int(F.left(text, F.length(text) - 1))
 
 
-def format_text(template: str, *cols: Column) -> Column:
-    """printf-style formatting of columns, e.g. urls and messages."""
-    return F.format_string(template, *cols)
-
-
 def contains_any(text: Column, keywords: list[str]) -> Column:
     """True when the text contains any of the literal keywords."""
     expr = F.lit(False)
@@ -55,24 +53,35 @@ def count_or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def _all_entities() -> Column:
+    """A map of every standard name that ends in a semicolon to its characters."""
+    rows = "\x02".join(f"{name[:-1]}\x01{chars}" for name, chars in html5.items()
+                       if name.endswith(";"))
+    return F.str_to_map(F.lit(rows), F.lit("\x02"), F.lit("\x01"))
+
+
 def html_unescape(text: Column) -> Column:
-    """Decodes character references: the named ones above and &#NN; / &#xHH; numbers.
+    """Decodes the standard's named character references and &#NN; / &#xHH; numbers.
 
     The text is split on '&'; every piece after the first is checked for a reference at
     its start, which is replaced by its character. One pass, so '&amp;lt;' gives '&lt;'.
+    Unknown names stay as they are; numbers that are no character give U+FFFD.
     """
     def decode(piece: Column) -> Column:
-        expr = F.concat(F.lit("&"), piece)
-        for name, char in NAMED_ENTITIES.items():
-            expr = F.when(piece.startswith(name + ";"),
-                          F.concat(F.lit(char), F.substring(piece, len(name) + 2, 1 << 30))
-                          ).otherwise(expr)
-        dec = F.regexp_extract(piece, r"^#([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(piece, r"^#[xX]([0-9a-fA-F]{1,6});", 1)
-        code_hex = F.when(dec != "", F.conv(dec, 10, 16)).when(hexa != "", hexa)
-        char = F.decode(F.unhex(F.lpad(code_hex, 8, "0")), "UTF-32")
-        rest = F.regexp_replace(piece, r"^#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", "")
-        return F.when(code_hex.isNotNull(), F.concat(char, rest)).otherwise(expr)
+        name = F.regexp_extract(piece, r"^([A-Za-z][A-Za-z0-9]*);", 1)
+        rest = F.regexp_replace(piece, r"^[^;]*;", "")
+        number = F.regexp_extract(piece, r"^#0*([0-9]+);", 1)
+        hexa = F.regexp_extract(piece, r"^#[xX]0*([0-9a-fA-F]+);", 1)
+        code = F.when((number != "") & (F.length(number) <= 7), number.try_cast("int")).when(
+            (hexa != "") & (F.length(hexa) <= 6), F.conv(hexa, 16, 10).try_cast("int"))
+        valid = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "UTF-32")
+        expr = F.when(piece.rlike(r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);"),
+                      F.concat(F.coalesce(char, F.lit(INVALID_CHARACTER)), rest))
+        for known, chars in NAMED_ENTITIES.items():
+            expr = expr.when(name == known, F.concat(F.lit(chars), rest))
+        named = F.when(name != "", F.try_element_at(_all_entities(), name))
+        return expr.otherwise(F.coalesce(F.concat(named, rest), F.concat(F.lit("&"), piece)))
 
     pieces = F.split(text, "&", -1)
     joined = F.array_join(

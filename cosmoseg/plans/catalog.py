@@ -146,7 +146,7 @@ def scan_listing_pages(spark: SparkSession, data_dir: str, first: int = 1,
     category = F.substring_index(F.col("url"), "?", 1)
     cats = fetches.groupBy(category.alias("category")).agg(F.max("page_no").alias("last"))
     upper = F.lit(last) if last is not None else F.col("last")
-    wanted = cats.select("category", F.explode(F.sequence(F.lit(first), upper)).alias("page_no"))
+    wanted = cats.filter(upper >= first).select("category", F.explode(F.sequence(F.lit(first), upper)).alias("page_no"))
     wanted = wanted.withColumn("url", F.concat("category", F.lit("?page="),
                                                F.col("page_no").cast("string")))
     stats = _page_stats(fetches)

@@ -51,10 +51,29 @@ def _children(fragment: Column, opening: str) -> Column:
     return F.slice(F.split(fragment, opening, -1), 2, _REST)
 
 
+def own_content(fragment: Column, tag: str) -> Column:
+    """``fragment``, which follows an opening ``tag``, up to the tag that closes that element.
+
+    Elements of the same kind inside it are skipped; an element never closed goes to the end.
+    """
+    pieces = F.split(fragment, rf"(?=</?{tag}[\s>/])", -1)
+
+    def step(piece: Column) -> Column:
+        return (F.when(piece.startswith(f"</{tag}"), -1)
+                .when(piece.rlike(rf"^<{tag}[\s>/]"), 1).otherwise(0))
+
+    read = F.aggregate(
+        pieces, F.struct(F.lit(1).alias("depth"), F.lit("").alias("text")),
+        lambda s, p: F.when(s["depth"] == 0, s).when(
+            s["depth"] + step(p) == 0, F.struct(F.lit(0).alias("depth"), s["text"].alias("text"))
+        ).otherwise(F.struct((s["depth"] + step(p)).alias("depth"),
+                             F.concat(s["text"], p).alias("text"))))
+    return read["text"]
+
+
 # ---------------------------------------------------------------- listing pages
 
-LISTING_REGION = (rf"(?s){open_tag('div', 'thumbnail_list')}\s*<ul\b[^>]*>(.*?)</ul>")
-CARD_START = r"<li(?=[\s>/])"
+LISTING = open_tag("div", "thumbnail_list")
 LINK = r"<a\b[^>]*?\bhref\s*=\s*[\"']([^\"']*)[\"']"
 
 
@@ -75,6 +94,32 @@ def _card_struct(card: Column) -> Column:
     )
 
 
+def _cards(html: Column) -> Column:
+    """The markup of each ``li`` directly in a list of the listing, in page order.
+
+    Lists inside a card belong to it.
+    """
+    lists = F.flatten(F.transform(
+        _children(html, LISTING),
+        lambda x: F.transform(F.slice(F.split(own_content(x, "div"), r"<ul\b[^>]*>", 2), 2, 1),
+                              lambda y: own_content(y, "ul"))))
+    start = F.struct(F.lit(1).alias("depth"), F.array().cast("array<string>").alias("cards"))
+
+    def add(s: Column, p: Column) -> Column:
+        """Begins a card at an ``li`` of the outer list; anything else goes on with the last."""
+        depth = (F.when(p.rlike(r"^<ul[\s>/]"), s["depth"] + 1)
+                 .when(p.startswith("</ul"), s["depth"] - 1).otherwise(s["depth"]))
+        size = F.size(s["cards"])
+        cards = (F.when(p.rlike(r"^<li[\s>/]") & (s["depth"] == 1), F.array_append(s["cards"], p))
+                 .when(size > 0, F.array_append(F.slice(s["cards"], 1, size - 1),
+                                                F.concat(F.try_element_at(s["cards"], size), p)))
+                 .otherwise(s["cards"]))
+        return F.struct(depth.alias("depth"), cards.alias("cards"))
+
+    return F.flatten(F.transform(lists, lambda x: F.aggregate(
+        F.split(x, r"(?=</?ul[\s>/])|(?=<li[\s>/])", -1), start, add)["cards"]))
+
+
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """Per listing fetch: its outcome and the array of its cards, in page order.
 
@@ -83,9 +128,8 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
     ``li`` elements; cards without a link or a name are dropped from the array.
     """
     status, html = F.col("status"), F.col("html")
-    region = F.array_join(F.regexp_extract_all(html, F.lit(LISTING_REGION), 1), "")
     cards = F.filter(
-        F.transform(_children(region, CARD_START),
+        F.transform(_cards(html),
                     lambda c, i: _card_struct(c).withField("item_pos", i)),
         lambda c: c["pdt_id"].isNotNull() & c["product_name"].isNotNull())
     base = pages.select(
@@ -129,15 +173,16 @@ REVIEW_REASONS = ["incomplete", "missing_question", "missing_answer", "bad_perce
 def _parsed_blocks(html: Column) -> Column:
     """Array of score blocks, each a struct of its question markup and answer pieces."""
     blocks = F.transform(_children(html, SCORE_BLOCK),
-                         lambda b: F.substring_index(b, "</section>", 1))
+                         lambda b: own_content(b, "div"))
     return F.transform(blocks, lambda b: F.struct(
         b.rlike(r"<h5\b").alias("has_q"),
         F.regexp_extract(b, H5, 1).alias("q"),
-        F.transform(_children(b, ANSWER), lambda a: F.struct(
+        F.transform(F.transform(_children(b, ANSWER), lambda a: own_content(a, "div")),
+                    lambda a: F.struct(
             a.rlike(r"<strong\b").alias("has_s"),
             a.rlike(r"<em\b").alias("has_e"),
-            F.regexp_extract(F.substring_index(a, "</div>", 1), STRONG, 1).alias("s"),
-            F.regexp_extract(F.substring_index(a, "</div>", 1), EM, 1).alias("e"),
+            F.regexp_extract(a, STRONG, 1).alias("s"),
+            F.regexp_extract(a, EM, 1).alias("e"),
         )).alias("answers"),
     ))
 

@@ -135,3 +135,8 @@ def test_scans_match_sql(spark, name, folder):
     path = data_dir(folder)
     expected = duck(path).execute(getattr(catalog, name.upper() + "_SQL")).df()
     assert_same_rows(getattr(catalog, name)(spark, path), expected)
+
+
+def test_scan_starts_beyond_the_last_page(spark):
+    folder = data_dir("sf0.01")
+    assert catalog.scan_listing_pages(spark, folder, first=10_000).count() == 0

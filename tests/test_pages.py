@@ -1,5 +1,6 @@
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cosmoseg.sources import pages
 from cosmoseg.sources.inputs import read_table
@@ -105,3 +106,29 @@ def test_review_page_odd_cases(spark):
         "response_pos").collect()]
     assert rows == [("101", "발림성은 어떤가요?", " 좋음 ", 70.0, 0),
                     ("101", "발림성은 어떤가요?", "보통", 30.0, 1)]
+
+
+def test_cards_of_untidy_lists(spark):
+    # Made-up page: a heading before the list, a list inside a card and odd references.
+    card = """<li><a href="/Product/{0}"><div class="ellipsis">{1}</div></a>{2}</li>"""
+    body = ("<div class='thumbnail_list'><h2>Best</h2><div>x</div><ul>"
+            + card.format(1, "Caf&eacute; &#9999999; &nosuch; &#xD800;", "<ul><li>red<li>blue</ul>")
+            + card.format(2, "B &middot; C &#99999999999;", "") + "</ul></div><ul><li>other</ul>")
+    row = spark.sql("select 1L fetch_id, 'u' url, 1 page_no, current_timestamp() fetched_at, 200 status")
+    got = pages.listing_cards(row.withColumn("html", F.lit(_page(body)))).orderBy("item_pos").collect()
+    assert [(r.item_pos, r.pdt_id, r.product_name) for r in got] == [
+        (0, "1", "Caf\u00e9 \ufffd &nosuch; \ufffd"), (1, "2", "B \u00b7 C \ufffd")]
+
+
+@pytest.mark.parametrize("block, reason", [
+    ("<div class='pdt_review--per'><strong>x</strong><em>1%</em></div></div><h5>late</h5>",
+     "missing_question"),
+    ("<h5>q</h5><div class='pdt_review--per'><strong>x</strong></div></div><em>5%</em>",
+     "missing_answer"),
+    ("<h5>q</h5><div class='pdt_review--per'><strong>x</strong><em>-%</em></div></div>", "bad_percent"),
+])
+def test_blocks_end_at_their_own_close(spark, block, reason):
+    # Made-up review blocks without a section around them.
+    row = spark.sql("select 1L fetch_id, 'u/9' url, current_timestamp() fetched_at, 200 status")
+    html = _page("<div class='pdt_review--score'>" + block)
+    assert pages.review_pages(row.withColumn("html", F.lit(html))).head().reason == reason
