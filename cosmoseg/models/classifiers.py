@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cosmoseg.models import knn as knn_mod
+from cosmoseg.session import right_sized
 
 
 def label_counts(train: DataFrame, label: str = "label") -> dict[int, int]:
@@ -180,7 +181,9 @@ def fit_random_forest(train: DataFrame, cols: list[str], n_trees: int = 1000,
                                     featureSubsetStrategy="sqrt", bootstrap=True, seed=seed,
                                     maxBins=max_bins, impurity="gini", maxMemoryInMB=1024,
                                     cacheNodeIds=True, **_OUT)
-    model = forest.fit(_assemble(train, cols).withColumn(label, F.col(label).cast("double")))
+    rows = right_sized(train)
+    model = forest.fit(_assemble(rows, cols).withColumn(label, F.col(label).cast("double")))
+    rows.unpersist()
     return Model("random_forest", n_labels, _tree_probs(model, cols, n_labels), {"model": model})
 
 
@@ -194,7 +197,9 @@ def fit_boosted_trees(train: DataFrame, cols: list[str], rounds: int = 20, max_d
     """
     counts = label_counts(train, label)
     n_labels = max(counts) + 1
-    assembled = _assemble(train, cols).cache()
+    rows = right_sized(train)
+    assembled = _assemble(rows, cols)
+
     def fit_one(lab: int):
         data = assembled.withColumn("__y", (F.col(label) == lab).cast("double"))
         gbt = GBTClassifier(featuresCol="__features", labelCol="__y", maxIter=rounds,
@@ -211,7 +216,7 @@ def fit_boosted_trees(train: DataFrame, cols: list[str], rounds: int = 20, max_d
     labels = sorted(counts) if len(counts) > 1 else []
     with ThreadPoolExecutor(max_workers=max(1, len(labels))) as pool:
         models = dict(pool.map(fit_one, labels))
-    assembled.unpersist()
+    rows.unpersist()
 
     def probs(df: DataFrame) -> DataFrame:
         out = _assemble(df, cols)

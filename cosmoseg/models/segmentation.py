@@ -35,14 +35,15 @@ def nearest_centre(cols: list[str], centres: list[list[float]]) -> Column:
 
 
 def lloyd_fixed_point(df: DataFrame, cols: list[str], centres: list[list[float]],
-                      max_steps: int = 200) -> tuple[DataFrame, list[list[float]]]:
+                      max_steps: int = 10_000) -> tuple[DataFrame, list[list[float]]]:
     """Moves centres to cluster means until no row changes cluster.
 
     Each step is one aggregation over the same input: it assigns rows to the current
     centres, averages every cluster and counts the rows whose cluster differs from the
     previous step's. When none differs, the centres are the means of their own clusters
-    and every row is at its nearest centre. An emptied cluster restarts at the row
-    farthest from its centre. Only k rows of means reach the driver per step.
+    and every row is at its nearest centre. Emptied clusters restart at the distinct rows
+    farthest from their own centres. Only k rows of means reach the driver per step. Raises
+    an error if the steps don't suffice.
     """
     k = len(centres)
     previous: list[list[float]] | None = None
@@ -51,17 +52,19 @@ def lloyd_fixed_point(df: DataFrame, cols: list[str], centres: list[list[float]]
         moved = (now != nearest_centre(cols, previous)).cast("int") if previous else F.lit(1)
         rows = df.groupBy(now.alias("__c")).agg(
             *[F.avg(c).alias(c) for c in cols], F.sum(moved).alias("__moved")).collect()
-        changed = sum(r["__moved"] for r in rows)
-        if previous is not None and changed == 0:
-            break
         means = {r["__c"]: [float(r[c]) for c in cols] for r in rows}
-        for j in range(k):
-            if j not in means:
-                far = df.withColumn("__d", _sq_dist(cols, centres[j]))
-                row = far.orderBy(F.desc("__d")).select(*cols).first()
-                means[j] = [float(row[c]) for c in cols]
-        previous, centres = centres, [means[j] for j in range(k)]
-    return df.withColumn("__c", nearest_centre(cols, centres)), centres
+        empty = [j for j in range(k) if j not in means]
+        far = []
+        if empty:
+            distance = F.array_min(F.array(*[_sq_dist(cols, c) for c in centres]))
+            far = (df.select(*cols, distance.alias("__d")).filter("__d > 0").distinct()
+                   .orderBy(F.desc("__d"), *cols).limit(len(empty)).collect())
+        if previous is not None and not far and not sum(r["__moved"] for r in rows):
+            return df.withColumn("__c", now), centres
+        for j, row in zip(empty, far):
+            means[j] = [float(row[c]) for c in cols]
+        previous, centres = centres, [means.get(j, centres[j]) for j in range(k)]
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
 
 
 def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int = 1,

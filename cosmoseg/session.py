@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import AtomicType
 
 STORE_CONF = "spark.cosmoseg.store.dir"
 
@@ -36,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
     The session setting wins; a folder already set on the context is used next. Only when
-    neither exists (a bare local session) is a folder under the warehouse chosen and set.
+    neither exists, in a session on one machine, is a folder under the warehouse chosen and set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -67,21 +70,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 ROWS_PER_PARTITION = 100_000
-MIN_ROWS_PER_PARTITION = 1_000
+#: Inputs of a few thousand rows are spread over up to so many partitions.
+SMALL_PARTITIONS, SMALL_ROWS = 16, 1_000
 
 
-def right_sized(df, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION):
-    """``df`` cached in about one partition per ``rows_per_partition`` rows.
+def right_sized(df, rows_per_partition: int = ROWS_PER_PARTITION):
+    """``df`` cached in partitions whose number, rows and order follow from its rows alone.
 
-    Iterative fits (k-means, L-BFGS, boosting) run one Spark job per iteration; a small
-    input spread over many partitions pays task overhead on every one of them, while a
-    large input still gets as many partitions as its size calls for. Inputs of a few
-    thousand rows still use every core (with at least 1,000 rows per partition), since
-    forests and neighbour joins do much work per row.
+    Learners draw samples and add up numbers partition by partition, so a fit with a fixed
+    seed repeats its result on any cluster and for any order of the input. Iterative fits run
+    a job per step, hence few partitions for a small input.
     """
-    n = rows if rows is not None else df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, -(-n // rows_per_partition), min(cores, n // MIN_ROWS_PER_PARTITION))
-    out = df.repartition(parts).cache()
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition), min(SMALL_PARTITIONS, n // SMALL_ROWS))
+    keys = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
+    out = df.repartition(parts, *keys).sortWithinPartitions(*keys).cache()
     out.count()
     return out

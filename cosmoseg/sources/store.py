@@ -79,11 +79,12 @@ class TableStore:
         out.write.mode("append").parquet(self.path(name))
 
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Writes ``df`` as the new version of a derived table and returns the stored rows.
+        """Writes ``df`` as the new version of a derived table and returns that version.
 
         Each replacement is a new folder ``v=<time>-<id>``; readers take the newest complete
         one, so a reader never sees a half-written table and nothing is deleted.
         """
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
-        return self.scan_table(name)
+        path = f"{self.path(name)}/{version}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

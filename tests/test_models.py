@@ -83,3 +83,25 @@ def test_ensembles_beat_majority_class(split):
         pred = model.predict(test)
         acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         assert acc > majority
+
+
+def test_far_away_prices_leave_no_cluster_empty(spark):
+    prices = [10.0] * 50 + [20.0] * 50 + [30.0] * 50 + [40.0, 1_000_000.0]
+    rows = spark.createDataFrame([(str(k), p) for k, p in enumerate(prices)], "pdt_id string, price double")
+    found = segmentation.kmeans_segments(rows, k=5, n_init=2, cols=["price"])
+    assert found.select("cluster").distinct().count() == 5
+    centres = [[10.0], [10.0], [10.0], [20.0], [1_000_000.0]]
+    settled, _ = segmentation.lloyd_fixed_point(rows, ["price"], centres)
+    assert settled.select("__c").distinct().count() == 5
+
+
+def test_fits_do_not_depend_on_partitions(spark, split, feature_rows):
+    train, test = split
+    seen = []
+    for parts in (1, 7):
+        model = clf.fit_random_forest(train.repartition(parts, F.rand(parts)), FEATURE_COLUMNS, 20)
+        scored = sorted((r.pdt_id, r.prediction) for r in model.predict(test).collect())
+        segments = segmentation.kmeans_segments(
+            feature_rows.repartition(parts, F.rand(parts)), n_init=2).select("pdt_id", "cluster")
+        seen.append((scored, sorted(map(tuple, segments.collect()))))
+    assert seen[0] == seen[1]
