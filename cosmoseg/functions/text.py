@@ -76,10 +76,12 @@ def html_unescape(text: Column) -> Column:
             (hexa != "") & (F.length(hexa) <= 6), F.conv(hexa, 16, 10).try_cast("int"))
         valid = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "UTF-32")
-        expr = F.when(piece.rlike(r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);"),
-                      F.concat(F.coalesce(char, F.lit(INVALID_CHARACTER)), rest))
+        expr = F
         for known, chars in NAMED_ENTITIES.items():
-            expr = expr.when(name == known, F.concat(F.lit(chars), rest))
+            expr = expr.when(piece.startswith(known + ";"), F.concat(
+                F.lit(chars), F.substring(piece, len(known) + 2, 1 << 30)))
+        expr = expr.when(piece.rlike(r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);"),
+                         F.concat(F.coalesce(char, F.lit(INVALID_CHARACTER)), rest))
         named = F.when(name != "", F.try_element_at(_all_entities(), name))
         return expr.otherwise(F.coalesce(F.concat(named, rest), F.concat(F.lit("&"), piece)))
 

@@ -56,19 +56,17 @@ def own_content(fragment: Column, tag: str) -> Column:
 
     Elements of the same kind inside it are skipped; an element never closed goes to the end.
     """
-    pieces = F.split(fragment, rf"(?=</?{tag}[\s>/])", -1)
+    close = f"</{tag}>"
 
-    def step(piece: Column) -> Column:
-        return (F.when(piece.startswith(f"</{tag}"), -1)
-                .when(piece.rlike(rf"^<{tag}[\s>/]"), 1).otherwise(0))
+    def opened(piece: Column) -> Column:
+        without = F.replace(piece, F.lit(f"<{tag}"), F.lit(""))
+        return ((F.length(piece) - F.length(without)) / (len(tag) + 1)).cast("int")
 
     read = F.aggregate(
-        pieces, F.struct(F.lit(1).alias("depth"), F.lit("").alias("text")),
-        lambda s, p: F.when(s["depth"] == 0, s).when(
-            s["depth"] + step(p) == 0, F.struct(F.lit(0).alias("depth"), s["text"].alias("text"))
-        ).otherwise(F.struct((s["depth"] + step(p)).alias("depth"),
-                             F.concat(s["text"], p).alias("text"))))
-    return read["text"]
+        F.split(fragment, close, -1), F.struct(F.lit(1).alias("depth"), F.lit(0).alias("closed")),
+        lambda s, p: F.when(s["depth"] == 0, s).otherwise(F.struct(
+            (s["depth"] + opened(p) - 1).alias("depth"), (s["closed"] + 1).alias("closed"))))
+    return F.array_join(F.slice(F.split(fragment, close, -1), 1, read["closed"]), close)
 
 
 # ---------------------------------------------------------------- listing pages
@@ -173,7 +171,7 @@ REVIEW_REASONS = ["incomplete", "missing_question", "missing_answer", "bad_perce
 def _parsed_blocks(html: Column) -> Column:
     """Array of score blocks, each a struct of its question markup and answer pieces."""
     blocks = F.transform(_children(html, SCORE_BLOCK),
-                         lambda b: own_content(b, "div"))
+                         lambda b: own_content(F.substring_index(b, "</section>", 1), "div"))
     return F.transform(blocks, lambda b: F.struct(
         b.rlike(r"<h5\b").alias("has_q"),
         F.regexp_extract(b, H5, 1).alias("q"),
