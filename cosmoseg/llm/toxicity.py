@@ -104,20 +104,21 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (held, *counts[:, held])],
                                          ["gram", "clean", "toxic"])
 
-    sums = (texts.mapInArrow(counted, "gram long, clean long, toxic long")
-            .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .filter(f"clean + toxic >= {MIN_TEXTS} or gram = {1 << BITS}")
-            .toPandas())  # at most 2**BITS + 1 rows
-    counts = np.zeros((2, (1 << BITS) + 1))
-    counts[:, sums["gram"]] = sums[["clean", "toxic"]].to_numpy().T
-    n_clean, n_toxic = counts[:, -1]
+    counts = tables.stored(
+        texts.mapInArrow(counted, "gram long, clean long, toxic long")
+        .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "grams")
+    totals = counts.filter(F.col("gram") == 1 << BITS).agg(F.sum("clean"), F.sum("toxic")).head()
+    n_clean, n_toxic = (n or 0 for n in totals)
     if not n_clean or not n_toxic:
         return Model(np.zeros(1 << BITS), 10.0 if n_toxic else -10.0)
-    clean, toxic = counts[:, :-1]
-    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    sure = np.abs(ratio) / np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
-    sure[toxic + clean < MIN_TEXTS] = 0
-    best = np.sort(np.argsort(-sure, kind="stable")[:FEATURES])
+    ratio = F.log((F.col("toxic") + 1) / (n_toxic + 2)) - F.log((F.col("clean") + 1) / (n_clean + 2))
+    spread = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
+    features = (
+        counts.filter((F.col("gram") < 1 << BITS) & (F.col("clean") + F.col("toxic") >= MIN_TEXTS))
+        .select("gram", ratio.alias("ratio"), spread.alias("spread"))
+        .orderBy(F.desc(F.abs("ratio") / F.col("spread")), "gram").limit(FEATURES)
+        .toPandas().sort_values("gram"))
+    best, ratios = features["gram"].to_numpy(np.int64), features["ratio"].to_numpy(float)
     wanted = np.zeros(1 << BITS, bool)
     wanted[best] = True
 
@@ -131,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["features", "toxic"])
         weights, bias = fit_logistic([np.frombuffer(x, "<u4") for x in rows["features"]],
-                                     ratio[best], rows["toxic"].to_numpy(float))
+                                     ratios, rows["toxic"].to_numpy(float))
         return pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias]})
 
     # one task fits the model, since the number of labelled texts is bounded
