@@ -27,14 +27,18 @@ def join_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
                          "response", "response_percent", "response_pos", "review_crawled_at")
 
 
+def listed_prices(products: DataFrame) -> DataFrame:
+    """Mean non-null listed price of every product; every stored row counts, repeats included."""
+    return products.groupBy("pdt_id").agg(F.avg("price").alias("price"))
+
+
 def mean_price(products: DataFrame, answered_ids: DataFrame) -> DataFrame:
     """Mean non-null listed price per product, for the ids present in ``answered_ids``.
 
     Every stored row counts, repeats included; this equals the mean over the joined,
     cleaned rows because every product row of an id joins the same review rows.
     """
-    prices = products.groupBy("pdt_id").agg(F.avg("price").alias("price"))
-    return prices.join(answered_ids.select("pdt_id").distinct(), "pdt_id", "left_semi")
+    return listed_prices(products).join(answered_ids.select("pdt_id").distinct(), "pdt_id", "left_semi")
 
 
 def latest_rows(products: DataFrame) -> DataFrame:
@@ -55,6 +59,26 @@ def upsert_products(stored: DataFrame, cards: DataFrame) -> DataFrame:
     return latest_rows(stored.select(*PRODUCT_COLUMNS).unionByName(new))
 
 
+def catalog_changes(stored: DataFrame, cards: DataFrame) -> DataFrame:
+    """(pdt_id, change, old_price, new_price, last_seen): what listing cards change in the catalogue.
+
+    Current rows on both sides are compared: a product is ``new``, ``missing`` from the cards or
+    ``repriced``. A null price differs from any number. Unchanged products have no row. Both sides
+    are grouped by product, so the join needs no further shuffle.
+    """
+    def current(rows: DataFrame, side: str) -> DataFrame:
+        return latest_rows(rows).select("pdt_id", F.col("price").alias(f"{side}_price"),
+                                        F.col("crawled_at").alias(f"{side}_seen"))
+
+    both = current(stored, "old").join(
+        current(cards.withColumn("crawled_at", F.col("fetched_at")), "new"), "pdt_id", "full")
+    change = (F.when(F.col("old_seen").isNull(), "new").when(F.col("new_seen").isNull(), "missing")
+              .when(~F.col("old_price").eqNullSafe(F.col("new_price")), "repriced"))
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "pdt_id", "change", "old_price", "new_price",
+        F.greatest("old_seen", "new_seen").alias("last_seen"))
+
+
 def duplicate_rows(products: DataFrame) -> DataFrame:
     """Distinct rows stored at least twice (all columns compared, nulls equal)."""
     return (products.groupBy(*PRODUCT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

@@ -215,6 +215,12 @@ def upsert_products(spark: SparkSession, data_dir: str,
     return store.replace_table(prod.upsert_products(stored, cards), "products_current")
 
 
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the stored listing pages add, no longer show or show at another price."""
+    return prod.catalog_changes(read_table(spark, data_dir, "products"),
+                                pages.listing_cards(read_table(spark, data_dir, "listing_pages")))
+
+
 def latest_snapshots(stored: DataFrame, parsed_rows: DataFrame) -> DataFrame:
     """Each product's latest review snapshot from stored rows and newly parsed rows.
 

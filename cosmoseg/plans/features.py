@@ -53,7 +53,8 @@ def feature_frames(products: DataFrame, reviews: DataFrame, agg: str = "first")
     else:
         raise ValueError(f"agg must be 'first' or 'total', not {agg!r}")
     prices = prod.mean_price(products, clean)
-    complete = feat.complete_products(pivot, prices)
+    # the pivot holds answered products only, so prices need not be restricted to them first
+    complete = feat.complete_products(pivot, prod.listed_prices(products))
     return FeatureFrames(products, reviews, clean, scored, pivot, prices, complete,
                          feat.encode_features(complete))
 

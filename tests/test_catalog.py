@@ -1,7 +1,10 @@
+import datetime
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cosmoseg.operators import products as prod
 from cosmoseg.plans import catalog
 from cosmoseg.sources import pages
 from cosmoseg.sources.inputs import read_table
@@ -117,6 +120,24 @@ def test_upsert_products_keeps_latest_row(spark):
             grp.crawled_at.max()).tzinfo else True
 
 
+def test_catalog_changes(spark):
+    """Made-up rows: (id, price, day) on the stored side and on the cards."""
+    def rows(time, *items):
+        return spark.createDataFrame(
+            [(i, "name", None, price, 1, datetime.datetime(2024, 1, day)) for i, price, day in items],
+            f"pdt_id string, product_name string, brand_name string, price int, review_num int, {time} timestamp")
+
+    stored = rows("crawled_at", ("same", 5, 2), ("same", 9, 1), ("gone", None, 1), ("dearer", 5, 1),
+                  ("dearer", 5, 1), ("unpriced", 5, 4), ("never priced", None, 1))
+    cards = rows("fetched_at", ("same", 5, 3), ("fresh", 7, 3), ("dearer", 6, 3), ("dearer", 5, 2),
+                 ("unpriced", None, 3), ("never priced", None, 3))
+    found = {tuple(r)[:4] + (r.last_seen.day,) for r in prod.catalog_changes(stored, cards).collect()}
+    assert found == {("gone", "missing", None, None, 1), ("fresh", "new", None, 7, 3),
+                     ("dearer", "repriced", 5, 6, 3), ("unpriced", "repriced", 5, None, 4)}
+    missing = prod.catalog_changes(stored, cards.limit(0)).collect()
+    assert len(missing) == 5 and {r.change for r in missing} == {"missing"}
+
+
 def test_snapshots_keep_one_time_per_product(spark):
     snaps = catalog.upsert_review_snapshots(spark, data_dir("odd"))
     per = snaps.groupBy("pdt_id").agg(F.countDistinct("crawled_at").alias("n"))

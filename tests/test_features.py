@@ -24,6 +24,11 @@ def test_feature_jobs_match_sql(spark, name, folder):
     _check(spark, features, name, folder)
 
 
+def test_features_read_the_reviews_once(spark):
+    plan = features.load_frames(spark, data_dir("sf0.001")).features._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("Relation [") == 2  # products and reviews
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", REPORT_JOBS)
 def test_reports_match_sql(spark, name, folder):
