@@ -8,11 +8,13 @@ expression; tree models use Spark ML's own transform.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
@@ -75,14 +77,16 @@ class Model:
 
 def fit_knn(train: DataFrame, cols: list[str], k: int = 5, label: str = "label",
             key: str = "pdt_id") -> Model:
-    n_labels = int(train.agg(F.max(label)).first()[0]) + 1
+    return knn_model(knn_mod.Neighbours.fit(train, cols, label, key), cols, k)
+
+
+def knn_model(rows: knn_mod.Neighbours, cols: list[str], k: int = 5) -> Model:
+    n_labels = int(rows.labels.max(initial=0)) + 1
 
     def probs(df: DataFrame) -> DataFrame:
-        votes = knn_mod.knn_classify(train, df.select(key, *cols), cols, k, label, key)
-        return with_prediction(df.join(votes.select(key, "probabilities"), key),
-                               F.col("probabilities"))
+        return with_prediction(df, knn_mod.vote_shares(rows, df, cols, k, n_labels))
 
-    return Model("knn", n_labels, probs)
+    return Model("knn", n_labels, probs, {"rows": rows})
 
 
 def fit_logistic_ovr(train: DataFrame, cols: list[str], c: float = 1.0, label: str = "label",
@@ -115,25 +119,25 @@ def fit_logistic_ovr(train: DataFrame, cols: list[str], c: float = 1.0, label: s
     with ThreadPoolExecutor(max_workers=max(1, len(labels))) as pool:
         coefs: dict[int, tuple[list[float], float]] = dict(pool.map(fit_one, labels))
     assembled.unpersist()
+    # a label without a counterpart is certain, one that never occurs impossible
+    return logistic_model([coefs.get(lab, ([0.0] * len(cols), math.inf if lab in counts else -math.inf))
+                           for lab in range(n_labels)], cols)
 
+
+def logistic_model(coefs: list[tuple[list[float], float]], cols: list[str]) -> Model:
+    """The model with these coefficients and intercept for each label."""
     def probs(df: DataFrame) -> DataFrame:
         raw = []
-        for lab in range(n_labels):
-            if lab in coefs:
-                beta, b0 = coefs[lab]
-                margin = F.lit(b0)
-                for col, bj in zip(cols, beta):
-                    margin = margin + F.col(col).cast("double") * F.lit(bj)
-                raw.append(1.0 / (1.0 + F.exp(-margin)))
-            elif lab in counts:
-                raw.append(F.lit(1.0))
-            else:
-                raw.append(F.lit(0.0))
+        for beta, b0 in coefs:
+            margin = F.lit(b0)
+            for col, bj in zip(cols, beta):
+                margin = margin + F.col(col).cast("double") * F.lit(bj)
+            raw.append(1.0 / (1.0 + F.exp(-margin)))
         arr = F.array(*raw)
         total = F.aggregate(arr, F.lit(0.0), lambda a, v: a + v)
         return with_prediction(df, F.transform(arr, lambda v: v / total))
 
-    return Model("logistic", n_labels, probs, {"coefficients": coefs})
+    return Model("logistic", len(coefs), probs, {"coefficients": coefs})
 
 
 def _tree_probs(model, cols: list[str], n_labels: int, leaf: bool = False):
@@ -166,6 +170,10 @@ def fit_decision_tree(train: DataFrame, cols: list[str], max_depth: int = 3,
                                   maxBins=max_bins, leafCol="__leaf", minInstancesPerNode=1,
                                   **_OUT)
     model = tree.fit(data.withColumn(label, F.col(label).cast("double")))
+    return tree_model(model, cols, n_labels)
+
+
+def tree_model(model: DecisionTreeClassificationModel, cols: list[str], n_labels: int) -> Model:
     return Model("tree", n_labels, _tree_probs(model, cols, n_labels, leaf=True),
                  {"model": model})
 
@@ -236,21 +244,20 @@ def fit_boosted_trees(train: DataFrame, cols: list[str], rounds: int = 20, max_d
     return Model("boosted_trees", n_labels, probs, {"models": models})
 
 
-def soft_vote(models: list[Model], name: str = "soft_vote", key: str = "pdt_id") -> Model:
+def soft_vote(models: list[Model], name: str = "soft_vote") -> Model:
     """Equal-weight mean of the members' probability arrays, then the arg-max."""
     n_labels = max(m.n_labels for m in models)
 
     def probs(df: DataFrame) -> DataFrame:
-        acc = None
+        out = df
         for i, m in enumerate(models):
-            p = m.predict(df).select(key, F.col("probabilities").alias(f"__p{i}"))
-            acc = p if acc is None else acc.join(p, key)
+            out = m.predict(out.select(*df.columns, *[f"__p{j}" for j in range(i)])).withColumn(
+                f"__p{i}", F.col("probabilities"))
         arrs = [F.col(f"__p{i}") for i in range(len(models))]
         mean = F.transform(F.sequence(F.lit(0), F.lit(n_labels - 1)), lambda j: sum(
             (F.coalesce(F.get(a, j), F.lit(0.0)) for a in arrs), F.lit(0.0)) / F.lit(
             float(len(models))))
-        voted = with_prediction(acc, mean).select(key, "probabilities", "prediction",
-                                                  "probability")
-        return df.join(voted, key)
+        return with_prediction(out, mean).select(*df.columns, "probabilities", "prediction",
+                                                 "probability")
 
-    return Model(name, n_labels, probs)
+    return Model(name, n_labels, probs, {"members": models})

@@ -1,208 +1,191 @@
-"""Exact k-nearest-neighbour search as a distributed join, without a cross join.
-
-Method (Voronoi partitioning with triangle-inequality pruning, after Lu, Shen, Chen and
-Ooi, "Efficient processing of k nearest neighbor joins using MapReduce", VLDB 2012):
-
-1. Identical training vectors are cut to the k with the smallest keys, and identical query
-   vectors are searched once.
-2. P pivots are picked among the training rows (smallest seeded hash); every row gets the
-   cell of its nearest pivot.
-3. Pass 1 joins each query with the training rows of its own cell only; the k-th smallest
-   distance found, theta(q), bounds the query's true k-th neighbour distance.
-4. A training row t can be a neighbour of a query q of cell j only if
-   dist(t, p_j) <= dist(q, p_j) + theta(q), so t is copied only to cells where that can hold.
-5. Pass 2 joins queries and copies on the cell id, drops pairs farther than theta(q) in the
-   same stage, and ranks the few survivors per query (ties to the smaller key).
-
-Only pivots and one bound per cell (P rows) reach the driver. A cell with fewer than k
-training rows gets an infinite bound and receives every training row, which keeps the
-result exact.
+"""k-nearest-neighbour classification against a bounded set of labelled rows.
+
+The labelled rows are the model. At most ``MAX_ROWS`` of them, chosen by a hash of their keys, go
+to every task, which compares its own query rows with all of them. So a prediction needs no
+shuffle, one row's answer doesn't depend on the others, and the work grows with the queries alone.
+``approx_nearest_neighbours`` searches all labelled rows instead, through an index of buckets.
 """
 
 from __future__ import annotations
 
-import math
+import random
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cosmoseg.operators.sampling import seeded_hash
 
-MAX_PIVOTS = 256
-ROWS_PER_CELL = 64
-EPS = 1e-9
+#: Labelled rows that a classifier is fitted on: some 10 MB of nine features in every task.
+MAX_ROWS = 100_000
+#: Distances held at once by a task.
+BLOCK = 4_000_000
+
+
+class Neighbours(NamedTuple):
+    """Labelled rows in ascending order of their keys."""
+
+    keys: np.ndarray
+    points: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def fit(cls, train: DataFrame, cols: list[str], label: str | None = "label",
+            key: str = "pdt_id", max_rows: int = MAX_ROWS, seed: int = 7) -> Neighbours:
+        chosen = (train.select(F.col(key).alias("key"), *[F.col(c).cast("double") for c in cols],
+                               (F.col(label) if label else F.lit(0)).alias("__label"))
+                  .orderBy(seeded_hash(seed, "key"), "key").limit(max_rows)
+                  .toPandas().sort_values("key"))
+        return cls(chosen["key"].to_numpy(), chosen[cols].to_numpy(float),
+                   chosen["__label"].to_numpy(np.int64))
+
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and distances of each query's k nearest rows, ties to the smaller key."""
+        k = min(k, len(self.keys))
+        places = np.zeros((len(queries), k), np.int64)
+        distances = np.zeros((len(queries), k))
+        step = max(1, BLOCK // max(1, len(self.keys)))
+        for at in range(0, len(queries) if k else 0, step):
+            part = queries[at:at + step]
+            total = np.zeros((len(part), len(self.keys)))
+            for i in range(part.shape[1]):
+                total += (part[:, i, None] - self.points[None, :, i]) ** 2
+            total, rows = np.sqrt(total), np.arange(len(part))
+            for j in range(k):  # the first of equal distances has the smallest key
+                best = total.argmin(axis=1)
+                places[at:at + step, j], distances[at:at + step, j] = best, total[rows, best]
+                total[rows, best] = np.inf
+        return places, distances
+
+    def shares(self, queries: np.ndarray, k: int, n_labels: int) -> np.ndarray:
+        """For each query the share of its neighbours that carry each label."""
+        labels = self.labels[self.search(queries, k)[0]]
+        return np.stack([(labels == i).mean(axis=1) for i in range(n_labels)], axis=1)
+
+
+def vote_shares(model: Neighbours, df: DataFrame, cols: list[str], k: int, n_labels: int) -> Column:
+    """Share of the k nearest labelled rows with each label, as a column of ``df``."""
+    sent = df.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<double>")
+    def shares(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(sent.value.shares(rows.to_numpy(float), k, n_labels)))
+
+    return shares(F.struct(*[F.col(c).cast("double").alias(c) for c in cols]))
 
 
-def _coords(prefix: str, cols: list[str]) -> list:
-    return [F.col(c).cast("double").alias(f"{prefix}{i}") for i, c in enumerate(cols)]
+def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
+                       key: str = "pdt_id", max_rows: int = MAX_ROWS) -> DataFrame:
+    """(q, n, dist, rank): the k nearest of at most ``max_rows`` training rows for each query."""
+    model = Neighbours.fit(train, cols, None, key, max_rows)
+    sent = query.sparkSession.sparkContext.broadcast(model)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            places, distances = sent.value.search(rows[cols].to_numpy(float), k)
+            found = places.shape[1]
+            yield pd.DataFrame({
+                "q": np.repeat(rows["q"].to_numpy(), found), "n": sent.value.keys[places.ravel()],
+                "dist": distances.ravel(), "rank": np.tile(np.arange(1, found + 1), len(rows))})
 
-def _dist_cols(a: str, b: str, dims: int) -> Column:
-    """Euclidean distance between column sets a0.. and b0.. as plain arithmetic, so it is
-    compiled with the rest of the stage."""
-    total = F.lit(0.0)
-    for i in range(dims):
-        d = F.col(f"{a}{i}") - F.col(f"{b}{i}")
-        total = total + d * d
-    return F.sqrt(total)
+    return query.select(F.col(key).alias("q"), *[F.col(c).cast("double") for c in cols]).mapInPandas(
+        run, "q string, n string, dist double, rank int")
 
 
-def _pivot_distances(prefix: str, dims: int, pivots: list[list[float]]) -> Column:
-    """Distances of a row to every pivot. Evaluated once per row (not per pair), as one
-    compact higher-order function over a literal array of pivots."""
-    vec = F.array(*[F.col(f"{prefix}{i}") for i in range(dims)])
-    lit = F.array(*[F.array(*[F.lit(float(v)) for v in p]) for p in pivots])
-    return F.transform(lit, lambda p: F.sqrt(F.aggregate(
-        F.zip_with(vec, p, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, v: a + v)))
+def knn_classify(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
+                 label: str = "label", key: str = "pdt_id") -> DataFrame:
+    """``query`` with the label most of its k nearest training rows carry, ties to the smaller.
 
+    ``votes`` counts those rows and ``probabilities`` has the share of every label 0..max label.
+    With fewer than k training rows all of them vote.
+    """
+    model = Neighbours.fit(train, cols, label, key)
+    n_labels = int(model.labels.max(initial=0)) + 1
+    voters, best = min(k, len(model.keys)), F.array_max("probabilities")
+    return (query.withColumn("probabilities", vote_shares(model, query, cols, k, n_labels))
+            .withColumn("prediction", (F.array_position("probabilities", best) - 1).cast("int"))
+            .withColumn("votes", F.round(best * voters).cast("int"))
+            .withColumn("probability", best))
 
-def _nearest(dists: Column) -> Column:
-    """Index of the smallest distance (first on ties)."""
-    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
+#: The index combines so many projections into one bucket, and does so so many times.
+PROJECTIONS, TABLES = 3, 6
+#: Labelled rows that share a bucket with one of them, on average, at most.
+BUCKET = 48
 
-def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
-                       train_key: str = "pdt_id", query_key: str = "pdt_id",
-                       carry: list[str] | None = None, seed: int = 7) -> DataFrame:
-    """The k nearest training rows of every query row by Euclidean distance over ``cols``.
 
-    Returns (query key as ``q``, neighbour key as ``n``, ``dist``, ``rank`` 1..k) and the
-    ``carry`` columns of the neighbour. Equal distances go to the smaller neighbour key.
-    """
-    carry = carry or []
-    dims = len(cols)
-    tcols = [f"t{i}" for i in range(dims)]
-    xcols = [f"x{i}" for i in range(dims)]
-    t = train.select(F.col(train_key).alias("n"), *_coords("t", cols), *[F.col(c) for c in carry])
-    # Of identical training vectors only the k smallest keys can ever be chosen, so at most
-    # k are kept per vector (the rank filter trims in each task before the shuffle).
-    t = (t.withColumn("__r", F.row_number().over(Window.partitionBy(*tcols).orderBy("n")))
-         .filter(F.col("__r") <= k).drop("__r")).cache()
-    queries = query.select(F.col(query_key).alias("q"), *_coords("x", cols))
-    # Identical query vectors share one answer: search once per distinct vector.
-    q = queries.select(*xcols).distinct().withColumn("qid", F.xxhash64(*xcols)).cache()
-    n_train = t.count()
-    if n_train == 0:
-        return query.sparkSession.createDataFrame(
-            [], "q string, n string, dist double, rank int").select(
-            "q", "n", "dist", "rank", *[F.lit(None).alias(c) for c in carry])
-    n_pivots = max(1, min(MAX_PIVOTS, n_train // ROWS_PER_CELL))
-    pivot_rows = (t.orderBy(seeded_hash(seed, "n"), "n").limit(n_pivots)
-                  .select(*[f"t{i}" for i in range(dims)]).collect())
-    pivots = [[float(r[i]) for i in range(dims)] for r in pivot_rows]
-    t = t.withColumn("pd", _pivot_distances("t", dims, pivots))
-    t = t.withColumn("cell", _nearest(F.col("pd")))
-    q = q.withColumn("pd", _pivot_distances("x", dims, pivots))
-    q = q.withColumn("cell", _nearest(F.col("pd")))
-    q = q.withColumn("own", F.element_at("pd", F.col("cell") + 1)).drop("pd")
-
-    # Pass 1: each query's k nearest rows of its own cell. Their k-th distance theta(q) is
-    # an upper bound of the query's true k-th neighbour distance (infinite if the cell
-    # holds fewer than k rows).
-    w = Window.partitionBy("qid").orderBy("dist", "n")
-    own_pairs = (q.select("qid", *xcols, "cell")
-                 .join(t.select("n", *tcols, "cell"), "cell")
-                 .withColumn("dist", _dist_cols("x", "t", dims))
-                 .withColumn("r", F.row_number().over(w)).filter(F.col("r") <= k))
-    theta = own_pairs.groupBy("qid").agg(
-        F.when(F.count(F.lit(1)) >= k, F.max("dist")).otherwise(F.lit(math.inf)).alias("theta"))
-    q = q.join(theta, "qid", "left").withColumn(
-        "theta", F.coalesce(F.col("theta"), F.lit(math.inf))).cache()
-    # A training row t can be a neighbour of query q in cell j only if
-    # dist(t, p_j) <= dist(q, p_j) + theta(q); copy it to the cells where that can hold.
-    reach_rows = q.groupBy("cell").agg(F.max(F.col("own") + F.col("theta")).alias("reach"))
-    reach = [-1.0] * len(pivots)
-    for r in reach_rows.collect():
-        reach[r["cell"]] = r["reach"] + EPS * (1 + r["reach"]) if r["reach"] != math.inf \
-            else math.inf
-    reach_lit = F.array(*[F.lit(r) for r in reach])
-    cells = F.filter(F.sequence(F.lit(0), F.lit(len(pivots) - 1)),
-                     lambda j: F.element_at(F.col("pd"), j + 1) <= F.element_at(reach_lit, j + 1))
-    copies = t.select("n", *tcols, *carry, F.explode(cells).alias("cell"))
-    # Pass 2: candidates from every cell in reach; pairs farther than theta(q) are dropped
-    # in the join stage, so only a few rows per query reach the ranking window.
-    pairs = q.select("qid", *xcols, "cell", "theta").join(copies, "cell")
-    pairs = pairs.withColumn("dist", _dist_cols("x", "t", dims)).filter(
-        F.col("dist") <= F.col("theta") * (1 + EPS) + EPS)
-    w = Window.partitionBy("qid").orderBy("dist", "n")
-    top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    top = top.select("qid", *xcols, "n", "dist", F.col("rank").cast("int").alias("rank"), *carry)
-    out = queries.withColumn("qid", F.xxhash64(*xcols)).join(top, ["qid", *xcols])
-    return out.select("q", "n", "dist", "rank", *carry)
+def _buckets(cols: list[str], width: float, table: int, seed: int) -> Column:
+    """The bucket of a row: where it falls on some random lines cut into pieces of ``width``."""
+    draw = random.Random(f"{seed}:{table}")
+    pieces = []
+    for _ in range(PROJECTIONS):
+        place = F.lit(draw.random() * width)
+        for c in cols:
+            place = place + F.col(c).cast("double") * F.lit(draw.gauss(0, 1))
+        pieces.append(F.floor(place / F.lit(width)))
+    return F.xxhash64(F.lit(table), *pieces)
 
 
-def knn_classify(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
-                 label: str = "label", key: str = "pdt_id") -> DataFrame:
-    """Label of each query row by equal vote of its k nearest training rows.
+def index_width(rows: DataFrame, cols: list[str], seed: int = 7, bucket: int = BUCKET) -> float:
+    """The largest of the widths 4, 2, 1, ... whose buckets hold few enough of all ``rows``.
 
-    prediction is the most voted label (ties to the smaller label), votes its count and
-    probability votes / k. ``probabilities`` holds votes / k for every label 0..max label.
+    Buckets so keep their size as the rows grow in number. Counted for several widths at a time.
     """
-    nn = nearest_neighbours(train, query, cols, k, key, key, carry=[label])
-    votes = nn.groupBy("q", label).agg(F.count(F.lit(1)).alias("votes"))
-    n_labels = int(train.agg(F.max(label)).first()[0]) + 1
-    per_q = votes.groupBy("q").agg(
-        F.max_by(F.struct(F.col(label), F.col("votes")),
-                 F.struct(F.col("votes"), -F.col(label))).alias("best"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(label), F.col("votes")))).alias("m"))
-    probs = F.transform(F.sequence(F.lit(0), F.lit(n_labels - 1)),
-                        lambda i: F.coalesce(F.col("m")[i], F.lit(0)) / F.lit(float(k)))
-    out = per_q.select(F.col("q").alias(key), F.col("best." + label).alias("prediction"),
-                       F.col("best.votes").cast("int").alias("votes"),
-                       (F.col("best.votes") / F.lit(float(k))).alias("probability"),
-                       probs.alias("probabilities"))
-    return query.select(key, *([label] if label in query.columns else [])).join(out, key)
+    width = 4.0
+    while width > 1e-9:
+        widths = [width / 2 ** i for i in range(6)]
+        sizes = (rows.select(F.posexplode(F.array(*[_buckets(cols, w, 0, seed) for w in widths])))
+                 .groupBy("pos", "col").count().groupBy("pos")
+                 .agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("mean")))
+        mean = {r["pos"]: r["mean"] for r in sizes.collect()}
+        for i, w in enumerate(widths):
+            if mean.get(i, 0) <= bucket:
+                return w
+        width = widths[-1] / 2
+    return width
 
 
 def approx_nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
-                              key: str = "pdt_id", carry: list[str] | None = None,
-                              bucket_length: float = 0.5, tables: int = 4,
-                              seed: int = 7) -> DataFrame:
-    """Approximate k nearest neighbours by random-projection locality-sensitive hashing.
-
-    Training and query rows are hashed by Spark ML's ``BucketedRandomProjectionLSH``; rows
-    sharing a bucket in any hash table become candidates (an equi-join on table and
-    bucket) and the k nearest candidates are kept. Query rows that find no candidate are
-    answered by the exact search, so every query row gets neighbours.
+                              key: str = "pdt_id", seed: int = 7) -> DataFrame:
+    """(q, n, dist, rank): k near training rows for each query, found among all of them.
+
+    Rows that share a bucket in any of the index's tables are compared. Of identical training rows
+    the k with the smallest keys are indexed, since no others can be chosen. Queries that meet
+    fewer than k rows are answered by ``nearest_neighbours``.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    carry = carry or []
-    asm = VectorAssembler(inputCols=cols, outputCol="__fv")
-    t = asm.transform(train.select(key, *cols, *carry))
-    q = asm.transform(query.select(key, *cols))
-    lsh = BucketedRandomProjectionLSH(inputCol="__fv", outputCol="__h", numHashTables=tables,
-                                      bucketLength=bucket_length, seed=seed).fit(t)
-
-    def buckets(df: DataFrame, keep: list[str]) -> DataFrame:
-        hashed = lsh.transform(df)
-        return hashed.select(*keep, F.posexplode("__h").alias("__t", "__hv")).select(
-            *keep, "__t", F.get(vector_to_array(F.col("__hv")), 0).alias("__b"))
-
-    tb = buckets(t.select(F.col(key).alias("n"), *cols, *carry, "__fv"), ["n", *carry])
-    qb = buckets(q.select(F.col(key).alias("q"), "__fv"), ["q"])
-    cand = qb.join(tb, ["__t", "__b"]).select("q", "n", *carry).distinct()
-    tv = train.select(F.col(key).alias("n"), *_coords("t", cols))
-    qv = query.select(F.col(key).alias("q"), *_coords("x", cols))
-    pairs = cand.join(tv, "n").join(qv, "q").withColumn("dist", _dist_cols("x", "t", len(cols)))
-    w = Window.partitionBy("q").orderBy("dist", "n")
-    top = (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-           .select("q", "n", "dist", F.col("rank").cast("int"), *carry))
-    found = top.select("q").distinct()
-    missing = query.join(found.withColumnRenamed("q", key), key, "left_anti")
-    exact = nearest_neighbours(train, missing, cols, k, key, key, carry)
-    return top.unionByName(exact)
-
-
-def vote(neighbours: DataFrame, query: DataFrame, k: int, label: str = "label",
+    same = Window.partitionBy(*cols).orderBy(key)
+    rows = (train.select(key, *cols).withColumn("__r", F.row_number().over(same))
+            .filter(F.col("__r") <= k).drop("__r"))
+    width = index_width(rows, cols, seed)
+
+    def indexed(df: DataFrame, name: str) -> DataFrame:
+        tables = F.array(*[_buckets(cols, width, t, seed) for t in range(TABLES)])
+        point = F.array(*[F.col(c).cast("double") for c in cols])
+        return df.select(F.col(key).alias(name), point.alias(f"{name}_at"),
+                         F.explode(tables).alias("bucket"))
+
+    gap = F.sqrt(F.aggregate(F.zip_with("q_at", "n_at", lambda a, b: (a - b) * (a - b)),
+                             F.lit(0.0), lambda total, x: total + x))
+    near = Window.partitionBy("q").orderBy("dist", "n")
+    found = (indexed(query, "q").join(indexed(rows, "n"), "bucket")
+             .select("q", "n", gap.alias("dist")).distinct()
+             .withColumn("rank", F.row_number().over(near)).filter(F.col("rank") <= k))
+    full = found.filter(F.col("rank") == k).select(F.col("q").alias(key))
+    rest = nearest_neighbours(train, query.join(full, key, "left_anti"), cols, k, key)
+    return found.join(full.withColumnRenamed(key, "q"), "q", "left_semi").unionByName(rest)
+
+
+def vote(neighbours: DataFrame, train: DataFrame, query: DataFrame, k: int, label: str = "label",
          key: str = "pdt_id") -> DataFrame:
     """Equal vote of the found neighbours: prediction, votes and probability votes / k."""
-    votes = neighbours.groupBy("q", label).agg(F.count(F.lit(1)).alias("votes"))
-    best = votes.groupBy("q").agg(F.max_by(F.struct(F.col(label), F.col("votes")),
-                                           F.struct(F.col("votes"), -F.col(label))).alias("b"))
-    out = best.select(F.col("q").alias(key), F.col("b." + label).alias("prediction"),
+    labels = train.select(F.col(key).alias("n"), F.col(label).alias("__label"))
+    votes = neighbours.join(labels, "n").groupBy("q", "__label").agg(F.count("*").alias("votes"))
+    best = votes.groupBy("q").agg(F.max_by(F.struct("__label", "votes"),
+                                           F.struct("votes", -F.col("__label"))).alias("b"))
+    out = best.select(F.col("q").alias(key), F.col("b.__label").alias("prediction"),
                       F.col("b.votes").cast("int").alias("votes"),
                       (F.col("b.votes") / F.lit(float(k))).alias("probability"))
     return query.select(key, label).join(out, key)

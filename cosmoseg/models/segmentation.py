@@ -76,11 +76,13 @@ def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int
     centres of each reach the driver. With ``scale`` the distances are taken on min-max scaled features (fitted on all
     rows); the output keeps the unscaled values.
     """
-    space = features
+    space = features.withColumn("__row", F.struct(*features.columns))
     if scale:
-        space = MinMaxScaler.fit(features, cols).transform(features)
+        space = MinMaxScaler.fit(features, cols).transform(space)
     vec = right_sized(VectorAssembler(inputCols=cols, outputCol="__v").transform(space).select(
-        "pdt_id", *cols, "__v"))
+        "pdt_id", *cols, "__v", "__row"))
+    if vec.isEmpty():
+        return features.withColumn("cluster", F.lit(None).cast("int"))
 
     def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-4, featuresCol="__v",
@@ -94,14 +96,12 @@ def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int
     while len(centres) < k:
         centres.append(centres[-1])
     assigned, centres = lloyd_fixed_point(vec.drop("__v"), cols, centres)
+    prices = assigned.groupBy("__c").agg(F.avg("__row.price").alias("p")).collect()
     vec.unpersist()
-    prices = assigned.join(features.select("pdt_id", F.col("price").alias("__price")), "pdt_id") \
-        .groupBy("__c").agg(F.avg("__price").alias("p")).collect()
     order = sorted(prices, key=lambda r: (r["p"], r["__c"]))
     renumber = F.create_map(*[x for new, r in enumerate(order)
                               for x in (F.lit(r["__c"]), F.lit(new))])
-    labels = assigned.select("pdt_id", renumber[F.col("__c")].cast("int").alias("cluster"))
-    return features.join(labels, "pdt_id").select(*features.columns, "cluster")
+    return assigned.select("__row.*", renumber[F.col("__c")].cast("int").alias("cluster"))
 
 
 def cluster_profile(segments: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> DataFrame:

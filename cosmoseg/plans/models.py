@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cosmoseg.functions import FEATURE_COLUMNS
 from cosmoseg.models import classifiers as clf
-from cosmoseg.models import evaluation, segmentation
+from cosmoseg.models import evaluation, saved, segmentation
 from cosmoseg.operators import profiles as prof
 from cosmoseg.operators import sampling
 from cosmoseg.operators.features import MinMaxScaler
@@ -153,26 +153,14 @@ def _shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.encode_profiles(prof.latest_valid(valid))
 
 
-def predict_shoppers(trained: TrainedModels, shoppers: DataFrame) -> DataFrame:
-    """Each shopper's segment by the soft-vote ensemble, after the training scaler."""
-    scaled = right_sized(trained.scaled(shoppers).withColumnRenamed("user_id", "pdt_id"))
-    voted = trained.models["soft_vote"].predict(scaled)
-    return voted.select(F.col("pdt_id").cast("bigint").alias("user_id"),
-                        F.col("prediction").alias("cluster"), "probability")
+def train_recommender(segments: DataFrame) -> saved.Recommender:
+    trained = train_models(_labelled_segments(segments), ["soft_vote"])
+    return saved.Recommender(segments, trained.scaler, trained.models["soft_vote"])
 
 
 def predict_segment(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
     segments = segment_products(spark, data_dir, n_init=n_init)
-    trained = train_models(_labelled_segments(segments), ["soft_vote"])
-    return predict_shoppers(trained, _shoppers(spark, data_dir))
-
-
-def recommend(segments: DataFrame, trained: TrainedModels, shoppers: DataFrame,
-              seed: int = 1) -> DataFrame:
-    """Predicted segment and one product drawn uniformly from it, per shopper."""
-    predicted = predict_shoppers(trained, shoppers).select("user_id", "cluster")
-    drawn = sampling.random_pick(predicted, segments.select("cluster", "pdt_id"), seed=seed)
-    return drawn.select("user_id", "cluster", "pdt_id")
+    return train_recommender(segments).predict(_shoppers(spark, data_dir))
 
 
 def recommend_products(spark: SparkSession, data_dir: str, seed: int = 1, n_init: int = 10,
@@ -180,9 +168,28 @@ def recommend_products(spark: SparkSession, data_dir: str, seed: int = 1, n_init
     """One recommended product per shopper; writes ``recommendations``."""
     store = store or TableStore(spark)
     segments = segment_products(spark, data_dir, n_init=n_init, store=store)
-    trained = train_models(_labelled_segments(segments), ["soft_vote"])
-    recs = recommend(segments, trained, _shoppers(spark, data_dir), seed)
-    return store.replace_table(recs, "recommendations")
+    recs = train_recommender(segments).recommend(_shoppers(spark, data_dir), seed)
+    return store.replace_table(recs.drop("probability"), "recommendations")
+
+
+def saved_recommender(spark: SparkSession, data_dir: str, store: TableStore,
+                      n_init: int = 10) -> saved.Recommender:
+    """The recommender last saved in ``store``; trained and saved first if there is none."""
+    if store.latest_version("recommender") is None:
+        segments = segment_products(spark, data_dir, n_init=n_init, store=store)
+        version = store.new_version("recommender")
+        saved.save(train_recommender(segments), version)
+        store.complete(version)
+    return saved.load(spark, store.latest_version("recommender"))
+
+
+def serve_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_init: int = 10,
+                          store: TableStore | None = None) -> DataFrame:
+    """Answers shoppers from the saved recommender, which is trained at the first call only."""
+    store = store or TableStore(spark).of_input(data_dir)
+    recommender = saved_recommender(spark, data_dir, store, n_init)
+    return store.replace_table(recommender.recommend(_shoppers(spark, data_dir), seed),
+                               "served_recommendations")
 
 
 def recommend_from_reviews(spark: SparkSession, data_dir: str, seed: int = 1, rounds: int = 20,
@@ -192,11 +199,22 @@ def recommend_from_reviews(spark: SparkSession, data_dir: str, seed: int = 1, ro
 
     store = store or TableStore(spark)
     features = build_features(spark, data_dir, store=store)
+    return recommend_from_features(spark, data_dir, features, store, seed, rounds, n_init)
+
+
+def recommend_from_features(spark: SparkSession, data_dir: str, features: DataFrame,
+                            store: TableStore, seed: int = 1, rounds: int = 20,
+                            n_init: int = 10) -> DataFrame:
+    """Segments, model comparison and recommendations from stored features; none from none."""
     segments = segment_products(spark, data_dir, n_init=n_init, store=store, features=features)
+    if segments.isEmpty():
+        return store.replace_table(spark.createDataFrame(
+            [], "user_id bigint, cluster int, pdt_id string"), "recommendations")
     trained = train_models(_labelled_segments(segments), MODEL_ORDER, rounds=rounds)
     store.replace_table(_comparison(trained, MODEL_ORDER), "model_comparison")
-    recs = recommend(segments, trained, _shoppers(spark, data_dir), seed)
-    return store.replace_table(recs, "recommendations")
+    recommender = saved.Recommender(segments, trained.scaler, trained.models["soft_vote"])
+    recs = recommender.recommend(_shoppers(spark, data_dir), seed)
+    return store.replace_table(recs.drop("probability"), "recommendations")
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +235,7 @@ def diverse_exposure_policy(spark: SparkSession, data_dir: str, slots: int = 5,
     """
     store = store or TableStore(spark)
     segments = segment_products(spark, data_dir, n_init=n_init, store=store)
-    trained = train_models(_labelled_segments(segments), ["soft_vote"])
-    predicted = predict_shoppers(trained, _shoppers(spark, data_dir)).select("user_id", "cluster")
+    predicted = train_recommender(segments).predict(_shoppers(spark, data_dir)).drop("probability")
     plan = sampling.spread_picks(predicted, segments.select("cluster", "pdt_id"), slots, seed)
     return store.replace_table(plan.select("user_id", "cluster", F.col("slot").cast("int"),
                                            "pdt_id"), "exposure_plan")

@@ -7,6 +7,7 @@ the ingest jobs pass ``skip_done_on`` so a page already stored is never appended
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -23,6 +24,11 @@ class TableStore:
         self.spark = spark
         self.root = (root or store_dir(spark)).rstrip("/")
 
+    def of_input(self, data_dir: str) -> TableStore:
+        """A store of its own for what is gathered from one input folder."""
+        name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+        return TableStore(self.spark, f"{self.root}/inputs/{name}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -78,13 +84,21 @@ class TableStore:
             out = out.join(done, skip_done_on, "left_anti")
         out.write.mode("append").parquet(self.path(name))
 
+    def new_version(self, name: str) -> str:
+        """The folder for the next version of ``name``, which counts once it is complete."""
+        return f"{self.path(name)}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def complete(self, version: str) -> None:
+        """Marks a version that consists of several tables as complete."""
+        marker, fs = self._fs(f"{version}/_SUCCESS")
+        fs.create(marker).close()
+
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
         """Writes ``df`` as the new version of a derived table and returns that version.
 
         Each replacement is a new folder ``v=<time>-<id>``; readers take the newest complete
         one, so a reader never sees a half-written table and nothing is deleted.
         """
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.path(name)}/{version}"
+        path = self.new_version(name)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

@@ -72,7 +72,7 @@ def _compact(store: TableStore, table: str, key: str) -> DataFrame:
 def stream_listing_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                           max_files_per_trigger: int | None = 1) -> DataFrame:
     """Parses listing pages as they arrive; appends their cards to products."""
-    store = store or TableStore(spark)
+    store = store or TableStore(spark).of_input(data_dir)
     store.ensure_table("stream_listing_cards", _card_schema(spark))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +116,7 @@ def _review_row_schema():
 def stream_review_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                          max_files_per_trigger: int | None = 1) -> DataFrame:
     """Parses product pages as they arrive; appends answers and quarantines rejected pages."""
-    store = store or TableStore(spark)
+    store = store or TableStore(spark).of_input(data_dir)
     store.ensure_table("stream_review_rows", _review_row_schema())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -145,7 +145,7 @@ def stream_review_snapshots(spark: SparkSession, data_dir: str, store: TableStor
 
     The state holds, per product, the answers of its best page by (fetched_at, fetch_id).
     """
-    store = store or TableStore(spark)
+    store = store or TableStore(spark).of_input(data_dir)
     parsed = pages.review_pages(stream_table(spark, data_dir, "product_pages",
                                              max_files_per_trigger))
     answers = F.transform(F.col("answers"), lambda a, i: F.struct(
@@ -176,14 +176,14 @@ def stream_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_
                            max_files_per_trigger: int | None = 1) -> DataFrame:
     """Recommends a product for survey answers as they arrive, with a fixed trained model.
 
-    Segments and the soft-vote model are built once; the stream keeps each shopper's
+    Segments and model are built at the first start and saved, so a restart goes on with them
+    even if the products have changed. The stream keeps each shopper's
     latest valid submission in state and each batch scores only the shoppers it changed.
     """
     from cosmoseg.plans import models as plans
 
-    store = store or TableStore(spark)
-    segments = plans.segment_products(spark, data_dir, n_init=n_init, store=store).cache()
-    trained = plans.train_models(segments.withColumn("label", F.col("cluster")), ["soft_vote"])
+    store = store or TableStore(spark).of_input(data_dir)
+    recommender = plans.saved_recommender(spark, data_dir, store, n_init)
     valid, _ = prof.split_profiles(stream_table(spark, data_dir, "profiles",
                                                 max_files_per_trigger))
     latest = prof.latest_valid(valid)
@@ -194,7 +194,7 @@ def stream_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_
         staged = store.path(f"_staging/recommendations/batch_id={batch_id}/{uuid.uuid4().hex}")
         batch.write.parquet(staged)
         shoppers = spark.read.parquet(staged)
-        recs = plans.recommend(segments, trained, prof.encode_profiles(shoppers), seed)
+        recs = recommender.recommend(prof.encode_profiles(shoppers), seed)
         changes = recs.join(shoppers.select("user_id", "answered_at"), "user_id")
         _write_changes(store, "recommendation_changes",
                        changes.select("user_id", "answered_at", "cluster", "pdt_id"), batch_id)

@@ -44,5 +44,5 @@ def test_knn_vote_breaks_ties_to_smaller_label(spark):
 
 def test_approx_neighbours_cover_every_query(spark):
     t, q, *_ = _data(spark, 300, 40, 3, 2)
-    nn = knn.approx_nearest_neighbours(t, q, ["x0", "x1", "x2"], 5, carry=["label"])
+    nn = knn.approx_nearest_neighbours(t, q, ["x0", "x1", "x2"], 5)
     assert {r.q for r in nn.select("q").distinct().collect()} == {f"q{i:04d}" for i in range(40)}
