@@ -124,16 +124,23 @@ def repeated_runs(streams: list[np.ndarray], run: int = RUN, share: float = SHAR
 
 
 def _without_repeats(pages: pd.DataFrame) -> pd.DataFrame:
-    """Joins each page's blocks, without the runs of words common to the pages of this host."""
+    """Joins each page's blocks, without the runs of words common to the pages of this host.
+
+    Pages of the same text count as one.
+    """
     blocks = [[b.split(" ") for b in page] for page in pages["blocks"]]
-    if len(pages) >= MIN_PAGES:
+    copies: dict[tuple[str, ...], list[int]] = {}
+    for k, page in enumerate(pages["blocks"]):
+        copies.setdefault(tuple(page), []).append(k)
+    if len(copies) >= MIN_PAGES:
         ids: dict[str, int] = {}
-        streams = [np.array([ids.setdefault(w, len(ids)) for b in page for w in b], np.int64)
-                   for page in blocks]
-        for k, drop in enumerate(repeated_runs(streams)):
+        streams = [np.array([ids.setdefault(w, len(ids)) for b in blocks[same[0]] for w in b], np.int64)
+                   for same in copies.values()]
+        for same, drop in zip(copies.values(), repeated_runs(streams)):
             if drop.any():
-                keep = iter((~drop).tolist())
-                blocks[k] = [[w for w in b if next(keep)] for b in blocks[k]]
+                for k in same:
+                    keep = iter((~drop).tolist())
+                    blocks[k] = [[w for w in b if next(keep)] for b in blocks[k]]
     text = ["\n".join(" ".join(b) for b in page if b) for page in blocks]
     return pages[["page_id", "url"]].assign(text=text)
 

@@ -115,6 +115,15 @@ def test_runs_that_most_pages_of_a_host_hold_are_removed(spark):
     assert got[101] == common
 
 
+def test_copies_of_a_page_count_once_on_its_host(spark):
+    article = "one article that was fetched again and again from its host"
+    rows = [(k, f"http://h/{k}", f"<p>{article}") for k in range(40)]
+    rows += [(100 + k, f"http://h/{k}", f"<p>text {k} of its own") for k in range(25)]
+    got = {r.page_id: r.text for r in html.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[7] == article and got[103] == "text 3 of its own"
+
+
 @pytest.mark.parametrize("n, kinds", [(0, 3), (1, 1), (64, 1), (65, 2), (5000, 400), (60_000, 40_000)])
 def test_huffman_round_trip(n, kinds):
     ids = np.minimum(np.random.default_rng(1).zipf(1.3, n), kinds) - 1
