@@ -58,8 +58,9 @@ class WordEncoder:
         core = word[1:] if bare else word
         mark = core[-1:] if core[-1:] in (".", ",") else ""
         core = core[:len(core) - len(mark)]
-        if core.isalpha() and max(core) < "ɐ":  # one piece to the tokenizer's model
-            text = core if self.spaces else core.lower()
+        text = core if self.spaces else core.lower()
+        # one piece to the tokenizer's model, unless lower case brings a combining mark, as of "İ"
+        if core.isalpha() and text.isalpha() and max(core) < "ɐ":
             if not text.isascii():
                 text = text.encode().decode("latin-1").translate(self.LETTERS)
             if self.spaces and not bare:

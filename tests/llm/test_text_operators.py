@@ -148,6 +148,18 @@ def test_word_encoder_equals_the_tokenizer(name, spaces):
         assert np.frombuffer(ids, "<u4").tolist() == [*want, 7], repr(text)
 
 
+@pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_word_encoder_takes_every_latin_letter(name, spaces):
+    path = tokens.tokenizer_path(name)
+    whole = Tokenizer.from_file(path)
+    texts = ["İstanbul", *(f"in {chr(c)}st{chr(c)}n." for c in range(0x250) if chr(c).isalpha())]
+    with open(path, "rb") as file:
+        got = tokens.WordEncoder(file.read(), spaces).encode(texts, 7)
+    for text, ids in zip(texts, got):
+        want = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == [*want, 7], repr(text)
+
+
 def test_language_model_is_a_distribution(spark, tmp_path):
     docs = frame(spark, ["a b a c", "a b d", "b a b", None, "d d d a b"])
     model = language_model.train(docs, str(tmp_path / "model"))
