@@ -1,4 +1,4 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing, and its scores."""
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing, and its scores."""
 
 from __future__ import annotations
 
@@ -18,12 +18,13 @@ from cosmoseg.llm.shared_arrays import map_array, write_array
 from cosmoseg.llm.toxicity import held_out
 from cosmoseg.session import scratch_path
 
+#: A token is judged by the ORDER - 1 tokens before it.
+ORDER = 3
 #: The token after the last word; before the first word stands START.
 END, START = np.uint64(1), np.uint64(2)
 #: Tokens handled at once, and characters of text for each part of the model.
-TOKENS, PART = 1 << 20, 24_000_000
+TOKENS, PART = 1 << 20, 12_000_000
 
-PAIR = np.dtype([("before", "<u8"), ("word", "<u8"), ("n", "<u4")])
 GRAM = np.dtype([("key", "<u8"), ("n", "<u4")])
 CONTEXT = np.dtype([("key", "<u8"), ("total", "<u8"), ("ones", "<u4"), ("twos", "<u4"), ("more", "<u4")])
 WORD = np.dtype([("key", "<u8"), ("n", "<u8"), ("befores", "<u4")])
@@ -40,10 +41,13 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(flat, np.uint64), np.array(sizes, np.int64)
 
 
-def befores(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The token before each one, START for the first of a text."""
-    out = np.roll(words, 1)
-    out[np.cumsum(sizes) - sizes] = START
+def befores(words: np.ndarray, sizes: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """A row of the tokens one before each, one of those two before, ...; START before a text."""
+    out = np.full((order - 1, len(words)), START)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    for k in range(1, order):
+        inside = np.flatnonzero(place >= k)
+        out[k - 1, inside] = words[inside - k]
     return out
 
 
@@ -52,6 +56,14 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def context_key(before: np.ndarray) -> np.ndarray:
+    """One hash for the tokens before each place, given as by ``befores``."""
+    key = before[0]
+    for further in before[1:]:
+        key = pair_key(further, key)
+    return key
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of at most 1,000 texts or about ``TOKENS`` tokens."""
     for batch in batches:
@@ -78,12 +90,12 @@ class Model(NamedTuple):
     """Where the sorted arrays lie, in ``parts`` by hash, and the corpus-wide sums."""
 
     path: str
+    order: int
     parts: int
     total: int  # training tokens
     distinct: int  # distinct tokens
     pairs: int  # distinct pairs
-    pair_counts: list[int]  # pairs that occur 1, 2, 3 and 4 times
-    word_counts: list[int]  # tokens after 1, 2, 3 and 4 distinct ones
+    counts: list[list[int]]  # for 1, 2, ... tokens: how many n-grams count 1, 2, 3 and 4
     many: int  # tokens after more than two distinct ones
 
 
@@ -91,9 +103,9 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(40)).astype(np.int64) % parts
 
 
-@lru_cache(maxsize=3)
+@lru_cache(maxsize=16)
 def _mapped(path: str, kind: str, parts: int) -> list[np.ndarray]:
-    dtype = {"grams": GRAM, "contexts": CONTEXT, "words": WORD}[kind]
+    dtype = {"grams": GRAM, "contexts": CONTEXT, "words": WORD}[kind.rstrip("0123456789")]
     return [map_array(f"{path}/{kind}/{k}", dtype) for k in range(parts)]
 
 
@@ -114,26 +126,33 @@ def look_up(model: Model, kind: str, keys: np.ndarray, part: np.ndarray) -> np.n
 
 
 def log_probabilities(model: Model, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 P(word | before) for each place, and how often the word occurs in training."""
+    """log10 P(word | before) for each place, and how often the word occurs in training.
+
+    ``before`` has a row for the tokens one before, one for those two before, and so on; with
+    fewer rows than the model's order takes, the model of that lower order answers.
+    """
+    before = np.atleast_2d(before)
     words, place = np.unique(word, return_inverse=True)
     known = look_up(model, "words", words, part_of(words, model.parts))
-    cut = discounts(model.word_counts)
-    ones, twos = model.word_counts[:2]
+    cut = discounts(model.counts[0])
+    ones, twos = model.counts[0][:2]
     spare = (cut[1] * ones + cut[2] * twos + cut[3] * model.many) / max(model.pairs, 1)
     if not model.pairs:
         spare = 1.0
     after = known["befores"].astype(float)
-    single = ((after - cut[np.minimum(known["befores"], 3)]) / max(model.pairs, 1)
+    likely = ((after - cut[np.minimum(known["befores"], 3)]) / max(model.pairs, 1)
               + spare / (model.distinct + 1))[place]
 
-    contexts, at = np.unique(before, return_inverse=True)
-    seen = look_up(model, "contexts", contexts, part_of(contexts, model.parts))[at]
-    grams = look_up(model, "grams", pair_key(before, word), part_of(before, model.parts))["n"]
-    cut, total = discounts(model.pair_counts), np.maximum(seen["total"], 1)
-    left = np.where(seen["total"] > 0, (cut[1] * seen["ones"] + cut[2] * seen["twos"]
-                                        + cut[3] * seen["more"]) / total, 1.0)
-    both = (grams - cut[np.minimum(grams, 3)]) / total + left * single
-    return np.log10(both), known["n"][place]
+    for size in range(2, len(before) + 2):
+        context = context_key(before[:size - 1])
+        contexts, at = np.unique(context, return_inverse=True)
+        seen = look_up(model, f"contexts{size}", contexts, part_of(contexts, model.parts))[at]
+        grams = look_up(model, f"grams{size}", pair_key(context, word), part_of(context, model.parts))["n"]
+        cut, total = discounts(model.counts[size - 1]), np.maximum(seen["total"], 1)
+        left = np.where(seen["total"] > 0, (cut[1] * seen["ones"] + cut[2] * seen["twos"]
+                                            + cut[3] * seen["more"]) / total, 1.0)
+        likely = (grams - cut[np.minimum(grams, 3)]) / total + left * likely
+    return np.log10(likely), known["n"][place]
 
 
 def _of_counts(counts: np.ndarray) -> list[int]:
@@ -146,97 +165,125 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return first, np.add.reduceat(values, first) if len(first) else values[:0]
 
 
-def train(docs: DataFrame, path: str) -> Model:
-    """Counts all pairs of neighbouring tokens of ``docs`` and writes the model below ``path``.
+def _combined(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the distinct n-grams, and their rows with counts added up.
 
-    Each task counts the pairs of its own texts first and sends those of one first token to one
-    part; parts grow in number with the text. A second pass does the same by second token, for
-    the distinct tokens before each. The parts are arrays sorted by hash.
+    An n-gram is a column: its last token, the tokens before that from near to far, how often it
+    occurs, and how many distinct tokens stand before it.
     """
+    code = pair_key(context_key(rows[1:-2]), rows[0]) if len(rows) > 3 else rows[0]
+    order = np.argsort(code)
+    first, n = _summed(code[order], rows[-2][order])
+    out = rows[:, order[first]]
+    out[-2], out[-1] = n, _summed(code[order], rows[-1][order])[1]
+    return code[order[first]], out
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """N-grams as places in a list of their distinct tokens, compressed."""
+    names, place = np.unique(rows[:-2], return_inverse=True)
+    data = names.tobytes() + place.astype(np.uint32).tobytes() + rows[-2:].tobytes()
+    return np.array([len(data), len(names)]).tobytes() + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    length, known = np.frombuffer(packed, np.int64, 2).tolist()
+    data = pa.decompress(packed[16:], length, "zstd", asbytes=True)
+    n = (length - 8 * known) // (4 * size + 16)
+    place = np.frombuffer(data, np.uint32, size * n, 8 * known).reshape(size, n)
+    counts = np.frombuffer(data, np.uint64, 2 * n, length - 16 * n).reshape(2, n)
+    return np.vstack([np.frombuffer(data, np.uint64, known)[place], counts])
+
+
+def _dealt(rows: np.ndarray, parts: int) -> tuple[list[int], list[bytes]]:
+    """The parts that n-grams of the same context go to, and the bytes for each."""
+    near, key = (rows[1], context_key(rows[1:-2])) if len(rows) > 3 else (rows[0], rows[0])
+    part = part_of(key, parts)
+    order = np.lexsort((near, part))  # equal tokens in a row compress well
+    found, first = np.unique(part[order], return_index=True)
+    return found.tolist(), [_packed(x) for x in np.split(rows[:, order], first[1:], axis=1)]
+
+
+def _received(column: pd.Series, size: int) -> np.ndarray:
+    return np.concatenate([_unpacked(x, size) for x in column], axis=1)
+
+
+def train(docs: DataFrame, path: str, order: int = ORDER) -> Model:
+    """Counts all n-grams of up to ``order`` tokens of ``docs`` and writes the model below ``path``.
+
+    Each task counts the longest n-grams of its own texts first and sends those of one context to
+    one part; parts grow in number with the text. There each distinct n-gram gives one count to
+    the n-gram without its first token, which goes to the part of its own context, down to single
+    tokens. The parts are arrays sorted by hash.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     parts = 1 + int((docs.agg(F.sum(F.length("text"))).head()[0] or 0) // PART)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sent(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-            before, word = (np.concatenate(x) for x in zip(*waiting))
-            _, first, n = np.unique(pair_key(before, word), return_index=True, return_counts=True)
-            rows = np.empty(len(first), PAIR)
-            rows["before"], rows["word"], rows["n"] = before[first], word[first], n
-            part = part_of(rows["before"], parts)
-            rows = rows[np.lexsort((rows["before"], part))]
-            bounds = np.cumsum(np.bincount(part, minlength=parts))[:-1]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(range(parts), pa.int32()),
-                 pa.array([x.tobytes() for x in np.split(rows, bounds)])], ["part", "pairs"])
+        def sent(waiting: list[np.ndarray]) -> pa.RecordBatch:
+            part, rows = _dealt(_combined(np.concatenate(waiting, axis=1))[1], parts)
+            return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(rows)], ["part", "grams"])
 
         waiting, size = [], 0
         for batch in slices(batches):
             words, sizes = tokens(batch.column(0).to_pylist())
-            waiting.append((befores(words, sizes), words))
+            once = np.ones(len(words), np.uint64)
+            waiting.append(np.vstack([words, befores(words, sizes, order), once, 0 * once]))
             size += len(words)
-            if size >= 4 * TOKENS:
+            if size >= 2 * TOKENS:
                 yield sent(waiting)
                 waiting, size = [], 0
         if waiting:
             yield sent(waiting)
 
-    def merged(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([np.frombuffer(x, PAIR) for x in group["pairs"]])
-        code = pair_key(rows["before"], rows["word"])
-        order = np.argsort(code)
-        code, rows = code[order], rows[order]
-        first, n = _summed(code, rows["n"])
-        rows = rows[first]
-        grams = np.empty(len(first), GRAM)
-        grams["key"], grams["n"] = code[first], n
-        write_array(f"{path}/grams/{key[0]}", grams)
-
-        order = np.argsort(rows["before"], kind="stable")
-        before, n = rows["before"][order], n[order]
-        first, total = _summed(before, n.astype(np.uint64))
-        contexts = np.empty(len(first), CONTEXT)
-        contexts["key"], contexts["total"] = before[first], total
-        for name, is_so in (("ones", n == 1), ("twos", n == 2), ("more", n > 2)):
-            contexts[name] = _summed(before, is_so.astype(np.uint32))[1]
-        write_array(f"{path}/contexts/{key[0]}", contexts)
-
-        order = np.argsort(rows["word"], kind="stable")
-        word, n = rows["word"][order], grams["n"][order]
-        first, total = _summed(word, n.astype(np.uint64))
-        words = np.empty(len(first), WORD)
-        words["key"], words["n"] = word[first], total
-        words["befores"] = np.diff(np.append(first, len(word)))
-        part = part_of(words["key"], parts)
-        return pd.DataFrame({
-            "part": np.arange(parts), "words": [words[part == k].tobytes() for k in range(parts)],
-            "pairs": [len(grams)] + [0] * (parts - 1),
-            "counts": [_of_counts(grams["n"])] + [[0] * 4] * (parts - 1)})
+    def merging(size: int):
+        def merged(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+            code, rows = _combined(_received(group["grams"], size))
+            grams = np.empty(len(code), GRAM)
+            grams["key"], grams["n"] = code, rows[-2 if size == order else -1]
+            write_array(f"{path}/grams{size}/{key[0]}", grams)
+
+            context = context_key(rows[1:-2])
+            by_context = np.argsort(context, kind="stable")
+            context, n = context[by_context], grams["n"][by_context]
+            first, total = _summed(context, n.astype(np.uint64))
+            contexts = np.empty(len(first), CONTEXT)
+            contexts["key"], contexts["total"] = context[first], total
+            for name, is_so in (("ones", n == 1), ("twos", n == 2), ("more", n > 2)):
+                contexts[name] = _summed(context, is_so.astype(np.uint32))[1]
+            write_array(f"{path}/contexts{size}/{key[0]}", contexts)
+
+            shorter = np.vstack([rows[:size - 1], rows[-2], np.ones(len(code), np.uint64)])
+            part, shorter = _dealt(_combined(shorter)[1], parts)
+            none = [None] * (len(part) - 1)
+            return pd.DataFrame({"part": part, "grams": shorter, "counts": [_of_counts(grams["n"]), *none]})
+        return merged
 
     def joined(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([np.frombuffer(x, WORD) for x in group["words"]])
-        rows = rows[np.argsort(rows["key"], kind="stable")]
-        first, n = _summed(rows["key"], rows["n"])
-        words = np.empty(len(first), WORD)
-        words["key"], words["n"] = rows["key"][first], n
-        words["befores"] = _summed(rows["key"], rows["befores"])[1]
+        code, rows = _combined(_received(group["grams"], 1))
+        words = np.empty(len(code), WORD)
+        words["key"], words["n"], words["befores"] = code, rows[-2], rows[-1]
         write_array(f"{path}/words/{key[0]}", words)
-        return pd.DataFrame({"total": [int(n.sum())], "distinct": [len(words)],
-                             "many": [int((words["befores"] > 2).sum())],
+        return pd.DataFrame({"total": [int(rows[-2].sum())], "distinct": [len(words)],
+                             "pairs": [int(rows[-1].sum())], "many": [int((rows[-1] > 2).sum())],
                              "counts": [_of_counts(words["befores"])]})
 
-    pairs = docs.select("text").mapInArrow(counted, "part int, pairs binary")
-    words = tables.stored(pairs.groupBy("part").applyInPandas(
-        merged, "part int, words binary, pairs long, counts array<long>"), "model-words")
-    sums = words.groupBy("part").applyInPandas(
-        joined, "total long, distinct long, many long, counts array<long>").toPandas()
-    by_pair = words.filter("pairs > 0").select("pairs", "counts").toPandas()  # a row for each part
-
     def added(column: pd.Series) -> list[int]:
         return np.sum([[0] * 4, *column], axis=0).tolist()
 
+    grams, counts = docs.select("text").mapInArrow(counted, "part int, grams binary"), []
+    for size in range(order, 1, -1):
+        grams = tables.stored(grams.groupBy("part").applyInPandas(
+            merging(size), "part int, grams binary, counts array<long>"), f"model-{size}")
+        of_parts = grams.filter("counts is not null").select("counts").toPandas()  # a row for each part
+        counts.insert(0, added(of_parts["counts"]))
+        grams = grams.select("part", "grams")
+    sums = grams.groupBy("part").applyInPandas(
+        joined, "total long, distinct long, pairs long, many long, counts array<long>").toPandas()
     parts = parts if len(sums) else 0
-    return Model(path, parts, int(sums["total"].sum()), int(sums["distinct"].sum()),
-                 int(by_pair["pairs"].sum()), added(by_pair["counts"]), added(sums["counts"]),
-                 int(sums["many"].sum()))
+    return Model(path, order, parts, int(sums["total"].sum()), int(sums["distinct"].sum()),
+                 int(sums["pairs"].sum()), [added(sums["counts"]), *counts], int(sums["many"].sum()))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -252,7 +299,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, sizes = tokens(batch.column(1).to_pylist())
-            logs, n = log_probabilities(model, befores(words, sizes), words)
+            logs, n = log_probabilities(model, befores(words, sizes, model.order), words)
             base = np.log10((n + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
             starts = np.cumsum(sizes) - sizes
             known, base, logs = (np.add.reduceat(x, starts) for x in ((n > 0).astype(int), base, logs))

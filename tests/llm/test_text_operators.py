@@ -172,6 +172,19 @@ def test_language_model_is_a_distribution(spark, tmp_path):
     assert got[3].n_tokens == 1 and got[0].score > got[4].score * 5
 
 
+def test_language_model_looks_at_more_than_one_word_before(spark, tmp_path):
+    docs = frame(spark, ["a x b", "c x d"] * 20)
+    model = language_model.train(docs, str(tmp_path / "model"))
+    a, x, b, c, d, end = language_model.tokens(["a x b c d"])[0]
+    words = np.array([a, x, b, c, d, end, 99], np.uint64)
+    for before in ([x, a], [x, c], [b, x], [a, language_model.START], [language_model.START] * 2, [a, b]):
+        logs = language_model.log_probabilities(model, np.repeat([before], len(words), axis=0).T, words)[0]
+        assert (10 ** logs).sum() == pytest.approx(1)
+    near = np.array([[x, x], [a, c]], np.uint64)
+    after_a, after_c = language_model.log_probabilities(model, near, np.array([b, b]))[0]
+    assert after_a > after_c + 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented sentences; the insults mark the toxic ones.
     rng = np.random.default_rng(3)
