@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,11 @@ BLOCK = frozenset("""address article blockquote body center dd details div dl dt
     ul""".split()) | FURNITURE
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Words in a row that count as boilerplate if so large a share of the host's pages hold them ...
+#: Words in a row (a power of two) that count as boilerplate if so large a share of the host's
+#: distinct pages hold them ...
 RUN, SHARE = 8, 0.6
-#: ... among at least so many pages. Larger hosts are judged in parts of about so many characters.
-MIN_PAGES, PART = 20, 16_000_000
+#: ... and at least so many. Larger hosts are counted in parts of about so many characters.
+FEW, PART = 3, 16_000_000
 
 
 class _Page(HTMLParser):
@@ -99,50 +101,57 @@ def text_blocks(html: str | None) -> list[str]:
     return main or [text for text, _ in page.blocks]
 
 
-def repeated_runs(streams: list[np.ndarray], run: int = RUN, share: float = SHARE) -> list[np.ndarray]:
-    """For each stream of word ids, which words lie in a run that most of the streams hold.
-
-    The streams are joined, each closed by an id of its own, and the suffixes of the whole are
-    sorted by their first ``run`` words (a power of two) by prefix doubling: suffixes sorted by n
-    words, and by the rank of the one n words on, are sorted by 2n. Neighbours of equal rank
-    share a run; it counts if it stands in enough distinct streams.
-    """
-    ends = np.cumsum([len(s) + 1 for s in streams])
-    owner = np.repeat(np.arange(len(streams)), [len(s) + 1 for s in streams])
-    rank = np.concatenate([np.append(s, -1 - k) for k, s in enumerate(streams)]).astype(np.int64)
-    rank, size = np.unique(rank, return_inverse=True)[1], 1
-    while size < run:
-        ahead = np.append(rank[size:], np.zeros(min(size, len(rank)), np.int64))
-        rank = np.unique(rank * (len(rank) + 1) + ahead, return_inverse=True)[1]
+def run_codes(text: str) -> np.ndarray:
+    """A hash for each run of ``RUN`` words, in the order of their first words."""
+    codes = np.array([xxhash.xxh64_intdigest(w) for w in text.encode().split()], np.uint64)
+    size = 1
+    while size < RUN:
+        codes = codes[:-size] * np.uint64(0x9E3779B97F4A7C15) + codes[size:]
+        codes ^= codes >> np.uint64(32)
         size *= 2
-    pages = np.unique(rank * len(streams) + owner) // len(streams)
-    common = np.bincount(pages, minlength=int(rank.max()) + 1) >= share * len(streams)
-    begins = np.append(common[rank].astype(np.int64), np.zeros(run, np.int64))
-    covered = np.cumsum(begins)[:len(rank)]
-    covered[run:] -= np.cumsum(begins)[:len(rank) - run]
-    return [part[:-1] > 0 for part in np.split(covered, ends[:-1])]
+    return codes.view(np.int64)
+
 
+def _holders(texts: pd.DataFrame) -> pd.DataFrame:
+    """How many of a host's distinct texts hold each run; if all are here, of common runs alone."""
+    runs, held = np.unique(np.concatenate([np.unique(run_codes(t)) for t in texts["text"]]),
+                           return_counts=True)
+    host, pages, parts = texts[["host", "pages", "parts"]].iloc[0]
+    if parts == 1:
+        common = held >= max(FEW, SHARE * pages)
+        runs, held = runs[common], held[common]
+    return pd.DataFrame({"host": host, "pages": pages, "run": runs, "held": held})
 
-def _without_repeats(pages: pd.DataFrame) -> pd.DataFrame:
-    """Joins each page's blocks, without the runs of words common to the pages of this host.
 
-    Pages of the same text count as one.
+def common_runs(texts: DataFrame) -> DataFrame:
+    """(host, runs): the runs that enough of the distinct texts of a host hold, from (host, text).
+
+    Each part of a host counts its own texts, and the counts of all parts are added up.
     """
-    blocks = [[b.split(" ") for b in page] for page in pages["blocks"]]
-    copies: dict[tuple[str, ...], list[int]] = {}
-    for k, page in enumerate(pages["blocks"]):
-        copies.setdefault(tuple(page), []).append(k)
-    if len(copies) >= MIN_PAGES:
-        ids: dict[str, int] = {}
-        streams = [np.array([ids.setdefault(w, len(ids)) for b in blocks[same[0]] for w in b], np.int64)
-                   for same in copies.values()]
-        for same, drop in zip(copies.values(), repeated_runs(streams)):
-            if drop.any():
-                for k in same:
-                    keep = iter((~drop).tolist())
-                    blocks[k] = [[w for w in b if next(keep)] for b in blocks[k]]
-    text = ["\n".join(" ".join(b) for b in page if b) for page in blocks]
-    return pages[["page_id", "url"]].assign(text=text)
+    sizes = (texts.filter("host != ''").groupBy("host", F.xxhash64("text").alias("code"))
+             .agg(F.first(F.length("text")).alias("size")).groupBy("host")
+             .agg(F.count("*").alias("pages"), ((F.sum("size") / PART).cast("int") + 1).alias("parts"))
+             .filter(F.col("pages") >= FEW))
+    distinct = texts.select("host", "text").distinct().join(sizes, "host")
+    part = F.pmod(F.xxhash64("text"), "parts").alias("part")
+    held = distinct.groupBy("host", part).applyInPandas(
+        lambda key, group: _holders(group), "host string, pages long, run long, held long")
+    return (held.groupBy("host", "pages", "run").agg(F.sum("held").alias("held"))
+            .filter(F.col("held") >= F.greatest(F.lit(FEW), F.lit(SHARE) * F.col("pages")))
+            .groupBy("host").agg(F.collect_list("run").alias("runs")))
+
+
+def without_runs(text: str, runs: np.ndarray) -> str:
+    """``text`` without the words that lie in one of the ``runs``, and without lines left empty."""
+    begins = np.flatnonzero(np.isin(run_codes(text), runs))
+    if not len(begins):
+        return text
+    keep = np.ones(len(text.split()), bool)
+    for k in range(RUN):
+        keep[begins + k] = False
+    left = iter(keep.tolist())
+    lines = [[w for w in line.split(" ") if next(left)] for line in text.split("\n")]
+    return "\n".join(" ".join(line) for line in lines if line)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -150,24 +159,24 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are
     left out by their elements and marks. What is left of a host's pages is searched for runs of
-    words that most of them hold, which no mark gave away. A host with very many pages is judged
-    in parts of bounded size, by a hash of the page. Null pages give an empty text.
+    words that most of them hold, which no mark gave away; pages of the same text count once.
+    Null pages give an empty text.
     """
-    @F.pandas_udf("array<string>")
-    def blocks(html: pd.Series) -> pd.Series:
-        return html.map(text_blocks, na_action=None)
+    @F.pandas_udf("string")
+    def marked_text(html: pd.Series) -> pd.Series:
+        return html.map(lambda page: "\n".join(text_blocks(page)), na_action=None)
+
+    @F.pandas_udf("string")
+    def own_text(text: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None else without_runs(t, r) for t, r in zip(text, runs)], dtype=object)
 
     address = F.coalesce(F.col("url"), F.lit(""))
     host = tables.ascii_lower(F.regexp_extract(address, r"^[\s\S]*?://([^/?#]*)", 1))
-    whole = pages.select("page_id", "url", "html", host.alias("host"))
-    large = (whole.groupBy("host").agg((F.sum(F.length("html")) / PART).cast("int").alias("more"))
-             .filter("more > 0"))
-    parts = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("more", F.lit(0)) + 1)
-    found = whole.join(large, "host", "left").select(
-        "page_id", "url", "host", parts.alias("part"), blocks("html").alias("blocks"))
-    schema = pages.select("page_id", "url").schema.add("text", "string")
-    return found.groupBy("host", "part").applyInPandas(
-        lambda key, group: _without_repeats(group), schema)
+    texts = tables.stored(pages.select("page_id", "url", host.alias("host"),
+                                       marked_text("html").alias("text")), "page-texts")
+    common = tables.stored(common_runs(texts), "common-runs")  # mostly small enough to broadcast
+    return texts.join(common, "host", "left").select(
+        "page_id", "url", own_text("text", "runs").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,6 +124,18 @@ def test_copies_of_a_page_count_once_on_its_host(spark):
     assert got[7] == article and got[103] == "text 3 of its own"
 
 
+@pytest.mark.parametrize("pages, part", [(4, html.PART), (30, 200)])
+def test_repeated_runs_of_small_hosts_and_of_hosts_in_parts(spark, monkeypatch, pages, part):
+    monkeypatch.setattr(html, "PART", part)
+    notice = "we are closed on the first monday of every month"
+    rows = [(k, f"http://h/{k}", f"<p>this is page {k}<p>{notice}") for k in range(pages)]
+    rows += [(100 + k, f"http://two/{k}", f"<p>this is page {k}<p>{notice}") for k in range(2)]
+    got = {r.page_id: r.text for r in html.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[k] for k in range(pages)] == [f"this is page {k}" for k in range(pages)]
+    assert got[101] == f"this is page 1\n{notice}"
+
+
 @pytest.mark.parametrize("n, kinds", [(0, 3), (1, 1), (64, 1), (65, 2), (5000, 400), (60_000, 40_000)])
 def test_huffman_round_trip(n, kinds):
     ids = np.minimum(np.random.default_rng(1).zipf(1.3, n), kinds) - 1
