@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cosmoseg.operators.sampling import seeded_hash
+from cosmoseg.session import checkpoint_dir
 
 #: Labelled rows that a classifier is fitted on: some 10 MB of nine features in every task.
 MAX_ROWS = 100_000
@@ -115,6 +117,9 @@ def knn_classify(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5
 PROJECTIONS, TABLES = 3, 6
 #: Labelled rows that share a bucket with one of them, on average, at most.
 BUCKET = 48
+#: Buckets are doubled in width so many times for queries that lack neighbours; then these are
+#: compared with all rows.
+DOUBLINGS = 16
 
 
 def _buckets(cols: list[str], width: float, table: int, seed: int) -> Column:
@@ -154,15 +159,18 @@ def approx_nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str
 
     Rows that share a bucket in any of the index's tables are compared. Of identical training rows
     the k with the smallest keys are indexed, since no others can be chosen. Queries that meet
-    fewer than k rows are answered by ``nearest_neighbours``.
+    fewer than k rows keep them and look for more in wider buckets, until they have k or all.
     """
     same = Window.partitionBy(*cols).orderBy(key)
     rows = (train.select(key, *cols).withColumn("__r", F.row_number().over(same))
             .filter(F.col("__r") <= k).drop("__r"))
     width = index_width(rows, cols, seed)
 
-    def indexed(df: DataFrame, name: str) -> DataFrame:
-        tables = F.array(*[_buckets(cols, width, t, seed) for t in range(TABLES)])
+    wanted = rows.limit(k).count()
+
+    def indexed(df: DataFrame, name: str, doublings: int) -> DataFrame:
+        tables = (F.array(*[_buckets(cols, width * 2 ** doublings, t, seed) for t in range(TABLES)])
+                  if doublings < DOUBLINGS else F.array(F.lit(0)))
         point = F.array(*[F.col(c).cast("double") for c in cols])
         return df.select(F.col(key).alias(name), point.alias(f"{name}_at"),
                          F.explode(tables).alias("bucket"))
@@ -170,12 +178,21 @@ def approx_nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str
     gap = F.sqrt(F.aggregate(F.zip_with("q_at", "n_at", lambda a, b: (a - b) * (a - b)),
                              F.lit(0.0), lambda total, x: total + x))
     near = Window.partitionBy("q").orderBy("dist", "n")
-    found = (indexed(query, "q").join(indexed(rows, "n"), "bucket")
-             .select("q", "n", gap.alias("dist")).distinct()
-             .withColumn("rank", F.row_number().over(near)).filter(F.col("rank") <= k))
-    full = found.filter(F.col("rank") == k).select(F.col("q").alias(key))
-    rest = nearest_neighbours(train, query.join(full, key, "left_anti"), cols, k, key)
-    return found.join(full.withColumnRenamed(key, "q"), "q", "left_semi").unionByName(rest)
+    checkpoint_dir(query.sparkSession)
+    left, kept, done = query.select(key, *cols), None, []
+    for doublings in range(DOUBLINGS + 1):
+        # merged, since the index is several times larger than Spark takes its rows to be
+        met = (indexed(left, "q", doublings).join(indexed(rows, "n", doublings).hint("merge"), "bucket")
+               .select("q", "n", gap.alias("dist")))
+        found = ((met.unionByName(kept) if kept else met).distinct()
+                 .withColumn("rank", F.row_number().over(near)).filter(F.col("rank") <= k).checkpoint())
+        full = found.filter(F.col("rank") == wanted).select("q")
+        done.append(found.join(full, "q", "left_semi"))
+        kept = found.join(full, "q", "left_anti").drop("rank")
+        left = left.join(full.withColumnRenamed("q", key), key, "left_anti").checkpoint()
+        if not wanted or left.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, done)
 
 
 def vote(neighbours: DataFrame, train: DataFrame, query: DataFrame, k: int, label: str = "label",

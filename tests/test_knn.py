@@ -1,5 +1,7 @@
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cosmoseg.models import knn
 
@@ -46,3 +48,15 @@ def test_approx_neighbours_cover_every_query(spark):
     t, q, *_ = _data(spark, 300, 40, 3, 2)
     nn = knn.approx_nearest_neighbours(t, q, ["x0", "x1", "x2"], 5)
     assert {r.q for r in nn.select("q").distinct().collect()} == {f"q{i:04d}" for i in range(40)}
+
+
+def test_approx_neighbours_in_sparse_regions_come_from_all_rows(spark):
+    # Made-up points: a dense square and, far from it, five single ones.
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.random((2 * knn.MAX_ROWS, 2)), [[10 + i / 4, 10] for i in range(5)]])
+    train = spark.createDataFrame(pd.DataFrame(points, columns=["x0", "x1"])).withColumn(
+        "pdt_id", F.when(F.col("x1") == 10, F.concat(F.lit("far"), "x0")).otherwise(F.uuid()))
+    query = spark.createDataFrame([("q", 10.3, 10.1)], "pdt_id string, x0 double, x1 double")
+    found = knn.approx_nearest_neighbours(train.cache(), query, ["x0", "x1"], 5).collect()
+    assert [r.n for r in sorted(found, key=lambda r: r["rank"])] == [
+        "far10.25", "far10.5", "far10.0", "far10.75", "far11.0"]
