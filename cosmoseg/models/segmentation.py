@@ -83,6 +83,8 @@ def kmeans_segments(features: DataFrame, k: int = 5, n_init: int = 10, seed: int
         "pdt_id", *cols, "__v", "__row"))
     if vec.isEmpty():
         return features.withColumn("cluster", F.lit(None).cast("int"))
+    if k == 1:
+        return features.withColumn("cluster", F.lit(0))
 
     def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-4, featuresCol="__v",
@@ -108,3 +110,51 @@ def cluster_profile(segments: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> D
     """Size and feature means of each segment (the skin-type means are shares)."""
     return segments.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("products"), *[F.avg(c).alias(c) for c in cols])
+
+
+def separation(segments: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> tuple[int, float, float | None]:
+    """(clusters, cost, silhouette) of clustered rows, without comparing rows with each other.
+
+    ``cost`` sums the squared distances to the mean of each row's cluster. The silhouette of a row
+    compares its mean squared distance to the other rows of its cluster with that to the rows of
+    the nearest other cluster. The mean squared distance from a point to a cluster is that to the
+    cluster's mean plus the cluster's own variance, so three passes over the rows suffice: means,
+    variances, silhouettes. None with fewer than two clusters.
+    """
+    means = segments.filter("cluster is not null").groupBy("cluster").agg(
+        F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols]).orderBy("cluster").collect()
+    if not means:
+        return 0, 0.0, None
+    centres, sizes = [[r[c] for c in cols] for r in means], [r["n"] for r in means]
+    place = F.array_position(F.array(*[F.lit(r["cluster"]) for r in means]), F.col("cluster")).cast("int")
+    distances = F.array(*[_sq_dist(cols, c) for c in centres])
+    rows = segments.select(place.alias("own"), distances.alias("d"))
+    within = {r["own"]: r["cost"] for r in rows.groupBy("own").agg(
+        F.sum(F.element_at("d", F.col("own"))).alias("cost")).collect()}
+    cost = sum(within.values())
+    if len(means) < 2:
+        return len(means), cost, None
+
+    variances = F.array(*[F.lit(within[k + 1] / n) for k, n in enumerate(sizes)])
+    size = F.element_at(F.array(*[F.lit(n) for n in sizes]), F.col("own"))
+    apart = F.zip_with("d", variances, lambda d, v: d + v)
+    own = F.element_at("apart", F.col("own")) * size / (size - 1)
+    other = F.array_min(F.transform("apart", lambda x, k: F.when(k + 1 != F.col("own"), x)))
+    scored = rows.withColumn("apart", apart).select(
+        F.when(size > 1, own).alias("a"), other.alias("b")).select(
+        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)).alias("s"))
+    return len(means), cost, scored.agg(F.avg("s")).first()[0]
+
+
+def with_one_more(segments: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """``segments`` clustered anew with one more cluster, at no higher cost.
+
+    The new cluster starts at the row farthest from the mean of its cluster; the others start at
+    their means.
+    """
+    means = segments.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).orderBy("cluster").collect()
+    centres = [[float(r[c]) for c in cols] for r in means]
+    distance = F.array_min(F.array(*[_sq_dist(cols, c) for c in centres]))
+    far = segments.orderBy(distance.desc(), *cols).select(*cols).first()
+    settled, _ = lloyd_fixed_point(segments.drop("cluster"), cols, [*centres, list(map(float, far))])
+    return settled.withColumnRenamed("__c", "cluster")

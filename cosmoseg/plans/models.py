@@ -163,13 +163,22 @@ def predict_segment(spark: SparkSession, data_dir: str, n_init: int = 10) -> Dat
     return train_recommender(segments).predict(_shoppers(spark, data_dir))
 
 
+def segments_and_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_init: int = 10,
+                                 store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """The segments and the ``recommendations`` drawn from them, both stored; none from no products."""
+    store = store or TableStore(spark)
+    segments = segment_products(spark, data_dir, n_init=n_init, store=store)
+    if segments.isEmpty():
+        recs = spark.createDataFrame([], "user_id bigint, cluster int, pdt_id string")
+    else:
+        recs = train_recommender(segments).recommend(_shoppers(spark, data_dir), seed).drop("probability")
+    return segments, store.replace_table(recs, "recommendations")
+
+
 def recommend_products(spark: SparkSession, data_dir: str, seed: int = 1, n_init: int = 10,
                        store: TableStore | None = None) -> DataFrame:
     """One recommended product per shopper; writes ``recommendations``."""
-    store = store or TableStore(spark)
-    segments = segment_products(spark, data_dir, n_init=n_init, store=store)
-    recs = train_recommender(segments).recommend(_shoppers(spark, data_dir), seed)
-    return store.replace_table(recs.drop("probability"), "recommendations")
+    return segments_and_recommendations(spark, data_dir, seed, n_init, store)[1]
 
 
 def saved_recommender(spark: SparkSession, data_dir: str, store: TableStore,

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
-from cosmoseg.functions import SCORE_FEATURES
-from cosmoseg.operators import dominance
 from cosmoseg.operators import profiles as prof
+from cosmoseg.operators import wishes
 from cosmoseg.plans.sql_parts import FEATURE_CTES
 from cosmoseg.sources.inputs import read_table
 from cosmoseg.sources.store import TableStore
@@ -33,13 +30,7 @@ def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     which of them is cheapest (ties to the smaller pdt_id)."""
     from cosmoseg.plans.features import load_frames
 
-    shoppers = clean_profiles(spark, data_dir).withColumnRenamed("skin_type", "skin")
-    features = load_frames(spark, data_dir).features
-    skin = (F.when(F.col("skintype_a") == 1, "a").when(F.col("skintype_b") == 1, "b")
-            .when(F.col("skintype_c") == 1, "c").when(F.col("skintype_d") == 1, "d"))
-    products = features.withColumn("skin", skin)
-    return dominance.dominating_counts(shoppers, products, "skin", SCORE_FEATURES, "price",
-                                       "user_id", "pdt_id")
+    return wishes.match_counts(clean_profiles(spark, data_dir), load_frames(spark, data_dir).features)
 
 
 VALID_PROFILES_CTE = """valid AS (
