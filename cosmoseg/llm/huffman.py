@@ -60,12 +60,9 @@ class Code(NamedTuple):
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """The bits of ``ids`` and the bits taken by every ``LANE`` of them."""
-        size, code = self.lengths[ids].astype(np.int64), self.codes[ids]
-        ends = np.cumsum(size)
-        bits = np.zeros(int(ends[-1]) if len(ids) else 0, np.uint8)
-        for k in range(LONGEST):
-            has = np.flatnonzero(size > k)
-            bits[ends[has] - 1 - k] = (code[has] >> k) & 1
+        size = self.lengths[ids].astype(np.int64)
+        left = (self.codes << (LONGEST - self.lengths.astype(np.int64))).astype(">u2")[ids]
+        bits = np.unpackbits(left.view(np.uint8)).reshape(-1, LONGEST)[np.arange(LONGEST) < size[:, None]]
         lanes = np.add.reduceat(size, np.arange(0, len(ids), LANE)) if len(ids) else size
         return np.packbits(bits).tobytes(), lanes.astype("<u2").tobytes()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -25,6 +25,18 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in shown)}
 
 
+class _Known(dict):
+    """The ids of every word asked for so far."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
@@ -32,7 +44,7 @@ class WordEncoder:
     the same, since no token crosses the border between a word and the white space before it;
     texts in which white space follows white space are encoded whole. ``spaces`` says whether
     the tokenizer keeps white space (as part of the next word) or drops it and the case of
-    letters. Special tokens' names are ordinary text.
+    letters. Texts that hold the name of a special token are encoded whole as well.
     """
 
     LETTERS = _byte_letters()
@@ -42,10 +54,10 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.spaces = Tokenizer.from_buffer(tokenizer), spaces
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.unusual = re.compile(f"[{WHITE}][{WHITE}]|[\t\v\f\r]" if spaces else "[\x1c-\x1f]")
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._word)
         self.space = chr(self.LETTERS[ord(" ")])
         self.marks = {x: self._whole(x) for x in ("", ".", ",", "\n")}
 
@@ -72,17 +84,12 @@ class WordEncoder:
 
     def _text(self, text: str) -> bytes:
         first = "\n" + text if self.spaces else text
-        if self.unusual.search(first):
+        if self.unusual.search(first) or any(name in text for name in self.names):
             return self._whole(text)
         words = first.replace("\n", " \n").split(" ")[1:] if self.spaces else text.split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            for k, ids in enumerate(found):
-                if ids is None:
-                    found[k] = self.known[words[k]] = self._word(words[k])
-        ids = b"".join(found)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        ids = b"".join(map(self.known.__getitem__, words))
         return ids[len(self.marks["\n"]):] if self.spaces else ids
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:

@@ -124,9 +124,39 @@ def test_copies_of_a_page_count_once_on_its_host(spark):
     assert got[7] == article and got[103] == "text 3 of its own"
 
 
+def test_articles_are_never_left_out_for_names_around_them():
+    page = """<div class="{}">Menu<{} class="{}"><p>The article <span class="ad">Buy</span>goes
+      on <script>x</script>here</article></div><div class="comments"><article>Me too</article></div>"""
+    for names in [("content has-sidebar", "article", "post"), ("x", "article", "post social-policy"),
+                  ("site-header", "article", "a"), ("sidebar", "article id=x", "b")]:
+        assert html.text_blocks(page.format(*names))[0] == "The article goes on here", names
+    assert html.text_blocks("<p>Body text<div class=comments><article>Me too</article></div>") == ["Body text"]
+    assert html.text_blocks("<aside><article>Other</article></aside><p>x") == ["x"]
+
+
+def test_versions_of_an_article_stay_whole(spark):
+    article = " ".join(f"word{k}" for k in range(200))
+    rows = [(k, f"http://h/{k}", f"<article><p>{article}<p>version {k}</article>") for k in range(3)]
+    got = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [(k, f"{article}\nversion {k}") for k in range(3)]
+    assert html.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_shared_runs_equal_a_count_of_all_runs():
+    rng = np.random.default_rng(8)
+    for size in (3, 5, 12):
+        pages = [" ".join(rng.choice(list("ab"), rng.integers(0, 60))) for _ in range(size)]
+        held = [{tuple(w[k:k + 8]) for k in range(len(w) - 7)} for w in map(str.split, pages)]
+        want = {r for r in set().union(*held) if sum(r in h for h in held) >= max(3, 0.6 * size)}
+        codes = {int(html.run_codes(html.word_codes(" ".join(r)))[0]) for r in want}
+        found = html.shared_runs(pages).tolist()
+        assert set(found) == codes and len(found) == len(codes)
+
+
 @pytest.mark.parametrize("pages, part", [(4, html.PART), (30, 200)])
 def test_repeated_runs_of_small_hosts_and_of_hosts_in_parts(spark, monkeypatch, pages, part):
     monkeypatch.setattr(html, "PART", part)
+    monkeypatch.setattr(html, "PART_PAGES", 10)
     notice = "we are closed on the first monday of every month"
     rows = [(k, f"http://h/{k}", f"<p>this is page {k}<p>{notice}") for k in range(pages)]
     rows += [(100 + k, f"http://two/{k}", f"<p>this is page {k}<p>{notice}") for k in range(2)]
@@ -150,9 +180,9 @@ def test_huffman_round_trip(n, kinds):
 def test_word_encoder_equals_the_tokenizer(name, spaces):
     path = tokens.tokenizer_path(name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     letters, random = list(" \n\t\x1c　'sS!.,<|>ab1é́Σ日"), np.random.default_rng(2)
-    texts = TEXTS + ["".join(random.choice(letters, k % 25)) for k in range(3000)]
+    letters += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+    texts = TEXTS + ["see <|endoftext|> here", "<|endoftext|>"] + ["".join(random.choice(letters, k % 25)) for k in range(3000)]
     with open(path, "rb") as file:
         got = tokens.WordEncoder(file.read(), spaces).encode(texts, 7)
     for text, ids in zip(texts, got):
