@@ -291,15 +291,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text and its end, so the perplexity is
     10 ** (-score / n_tokens); ``base_score`` is that of single tokens with 0.1 added to each
-    count. ``n_known`` counts the tokens seen in training. A null text is empty.
+    count. ``n_known`` counts the tokens seen in training. A null text is empty. A model that was
+    trained on no documents expects nothing but unknown tokens, so all its scores are 0.
     """
-    if not model.parts:
-        raise ValueError("the model was trained on no documents")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, sizes = tokens(batch.column(1).to_pylist())
-            logs, n = log_probabilities(model, befores(words, sizes, model.order), words)
+            logs, n = (log_probabilities(model, befores(words, sizes, model.order), words)
+                       if model.parts else np.zeros((2, len(words))))
             base = np.log10((n + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
             starts = np.cumsum(sizes) - sizes
             known, base, logs = (np.add.reduceat(x, starts) for x in ((n > 0).astype(int), base, logs))

@@ -214,6 +214,14 @@ def test_language_model_is_a_distribution(spark, tmp_path):
     assert got[3].n_tokens == 1 and got[0].score > got[4].score * 5
 
 
+def test_language_model_of_no_documents(spark, tmp_path):
+    docs = frame(spark, ["a b", None])
+    model = language_model.train(docs.limit(0), str(tmp_path / "model"))
+    got = language_model.score(docs, model).select("n_tokens", "n_known", "base_score", "score").collect()
+    assert {tuple(r) for r in got} == {(3, 0, 0.0, 0.0), (1, 0, 0.0, 0.0)}
+    assert language_model.score(docs.limit(0), model).count() == 0
+
+
 def test_language_model_looks_at_more_than_one_word_before(spark, tmp_path):
     docs = frame(spark, ["a x b", "c x d"] * 20)
     model = language_model.train(docs, str(tmp_path / "model"))
