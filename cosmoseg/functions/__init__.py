@@ -6,6 +6,7 @@ from cosmoseg.functions.text import (
     html_text,
     html_unescape,
     last_path_segment,
+    once,
     parse_int,
     parse_percent,
     strip_thousands,
@@ -24,6 +25,6 @@ from cosmoseg.functions.vocab import (
 __all__ = [
     "ANSWER_CODES", "FEATURE_COLUMNS", "MAKEUP_KEYWORDS", "QUESTION_KEYWORDS",
     "SCORE_FEATURES", "SKIN_LETTERS", "answer_code", "contains_any", "count_or_zero",
-    "html_text", "html_unescape", "last_path_segment", "parse_int",
+    "html_text", "html_unescape", "last_path_segment", "once", "parse_int",
     "parse_percent", "question_feature", "strip_thousands",
 ]

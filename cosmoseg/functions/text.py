@@ -6,6 +6,7 @@ whole-stage code generation and never ship rows to Python workers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -15,6 +16,13 @@ from pyspark.sql import functions as F
 NAMED_ENTITIES: dict[str, str] = {
     "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0",
 }
+#: Names that count without a semicolon as well, the longest first.
+BARE_ENTITIES = sorted((n for n in html5 if not n.endswith(";")), key=lambda n: (-len(n), n))
+#: Every standard name, between \\x02 and \\x01, and then its characters. A text to search costs far
+#: less to plan than a map of as many entries.
+ENTITIES = "".join(f"\x02{name}\x01{chars}" for name, chars in html5.items()) + "\x02"
+#: Numbers from 128 to 159 stand for the characters of this old code page where it has one.
+CODE_PAGE = [bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)]
 INVALID_CHARACTER = "\ufffd"
 
 _INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
@@ -53,11 +61,21 @@ def count_or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def _all_entities() -> Column:
-    """A map of every standard name that ends in a semicolon to its characters."""
-    rows = "\x02".join(f"{name[:-1]}\x01{chars}" for name, chars in html5.items()
-                       if name.endswith(";"))
-    return F.str_to_map(F.lit(rows), F.lit("\x02"), F.lit("\x01"))
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _numbered_character(code: Column) -> Column:
+    """The character of a numeric reference; empty for control codes, which stand for nothing."""
+    nothing = (code.between(1, 8) | code.isin(11, 127) | code.between(14, 31) | code.between(0xFDD0, 0xFDEF)
+               | (code.bitwiseAND(0xFFFE) == 0xFFFE))
+    return (F.when(code.isNull() | (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF),
+                   F.lit(INVALID_CHARACTER))
+            .when(code.between(128, 159), F.get(F.array(*[F.lit(c) for c in CODE_PAGE]),
+                                                (code - 128).cast("int")))
+            .when(nothing, F.lit(""))
+            .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")))
 
 
 def html_unescape(text: Column) -> Column:
@@ -65,25 +83,35 @@ def html_unescape(text: Column) -> Column:
 
     The text is split on '&'; every piece after the first is checked for a reference at
     its start, which is replaced by its character. One pass, so '&amp;lt;' gives '&lt;'.
-    Unknown names stay as they are; numbers that are no character give U+FFFD.
+    Numbers and some names count without their semicolon too. Unknown names stay as they are;
+    numbers that are no character give U+FFFD.
     """
+    def after(piece: Column, found: Column) -> Column:
+        return F.substr(piece, F.length(found) + 1)
+
+    def numbered(piece: Column) -> Column:
+        number = F.regexp_extract(piece, r"^#0*([0-9]*)", 1)
+        hexa = F.regexp_extract(piece, r"^#[xX]0*([0-9a-fA-F]*)", 1)
+        code = F.when(piece.rlike("^#[xX]"), F.when(F.length(hexa) <= 6, F.conv(
+            F.concat(F.lit("0"), hexa), 16, 10))).when(F.length(number) <= 7, F.concat(F.lit("0"), number))
+        return F.concat(once(code.cast("int"), _numbered_character),
+                        F.regexp_replace(piece, r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);?", ""))
+
+    def named(piece: Column) -> Column:
+        full = F.regexp_extract(piece, r"^[A-Za-z][A-Za-z0-9]*;", 0)
+        bare = F.regexp_extract(piece, f"^(?:{'|'.join(BARE_ENTITIES)})", 0)
+        entry = lambda name: F.concat(F.lit("\x02"), name, F.lit("\x01"))
+        found = F.when(F.lit(ENTITIES).contains(entry(full)), full).otherwise(bare)
+        return once(found, lambda name: F.when(name == "", F.concat(F.lit("&"), piece)).otherwise(F.concat(
+            F.substring_index(F.split_part(F.lit(ENTITIES), entry(name), F.lit(2)), "\x02", 1),
+            after(piece, name))))
+
     def decode(piece: Column) -> Column:
-        name = F.regexp_extract(piece, r"^([A-Za-z][A-Za-z0-9]*);", 1)
-        rest = F.regexp_replace(piece, r"^[^;]*;", "")
-        number = F.regexp_extract(piece, r"^#0*([0-9]+);", 1)
-        hexa = F.regexp_extract(piece, r"^#[xX]0*([0-9a-fA-F]+);", 1)
-        code = F.when((number != "") & (F.length(number) <= 7), number.try_cast("int")).when(
-            (hexa != "") & (F.length(hexa) <= 6), F.conv(hexa, 16, 10).try_cast("int"))
-        valid = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "UTF-32")
         expr = F
         for known, chars in NAMED_ENTITIES.items():
             expr = expr.when(piece.startswith(known + ";"), F.concat(
                 F.lit(chars), F.substring(piece, len(known) + 2, 1 << 30)))
-        expr = expr.when(piece.rlike(r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);"),
-                         F.concat(F.coalesce(char, F.lit(INVALID_CHARACTER)), rest))
-        named = F.when(name != "", F.try_element_at(_all_entities(), name))
-        return expr.otherwise(F.coalesce(F.concat(named, rest), F.concat(F.lit("&"), piece)))
+        return expr.when(piece.rlike(r"^#(?:[0-9]|[xX][0-9a-fA-F])"), numbered(piece)).otherwise(named(piece))
 
     pieces = F.split(text, "&", -1)
     joined = F.array_join(
@@ -93,4 +121,4 @@ def html_unescape(text: Column) -> Column:
 
 def html_text(fragment: Column) -> Column:
     """The text of an HTML fragment: tags removed, references decoded, not trimmed."""
-    return html_unescape(F.regexp_replace(fragment, r"<[^>]*>", ""))
+    return html_unescape(F.regexp_replace(fragment, r"</?[A-Za-z!?][^>]*>", ""))

@@ -221,6 +221,12 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                                 pages.listing_cards(read_table(spark, data_dir, "listing_pages")))
 
 
+def listed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(pdt_id) of every product that a stored listing page shows."""
+    cards = pages.listing_cards(read_table(spark, data_dir, "listing_pages"))
+    return _materialise(cards.select("pdt_id").distinct())
+
+
 def latest_snapshots(stored: DataFrame, parsed_rows: DataFrame) -> DataFrame:
     """Each product's latest review snapshot from stored rows and newly parsed rows.
 

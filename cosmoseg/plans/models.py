@@ -181,24 +181,40 @@ def recommend_products(spark: SparkSession, data_dir: str, seed: int = 1, n_init
     return segments_and_recommendations(spark, data_dir, seed, n_init, store)[1]
 
 
-def saved_recommender(spark: SparkSession, data_dir: str, store: TableStore,
-                      n_init: int = 10) -> saved.Recommender:
-    """The recommender last saved in ``store``; trained and saved first if there is none."""
-    if store.latest_version("recommender") is None:
-        segments = segment_products(spark, data_dir, n_init=n_init, store=store)
-        version = store.new_version("recommender")
-        saved.save(train_recommender(segments), version)
-        store.complete(version)
-    return saved.load(spark, store.latest_version("recommender"))
+def train_version(spark: SparkSession, data_dir: str, store: TableStore, n_init: int = 10,
+                  features: DataFrame | None = None) -> saved.Recommender:
+    """Trains segments and recommender anew and saves both as the next version for serving.
+
+    Earlier versions stay as they are. The new one counts once all of it is written.
+    """
+    segments = segment_products(spark, data_dir, n_init=n_init, store=store, features=features)
+    version = store.new_version("recommender")
+    saved.save(train_recommender(segments), version)
+    store.complete(version)
+    return saved.load(spark, version)
+
+
+def latest_recommender(spark: SparkSession, store: TableStore) -> saved.Recommender:
+    """The recommender that was saved last; an error if there is none."""
+    version = store.latest_version("recommender")
+    if version is None:
+        raise ValueError(f"no trained recommender in {store.root}")
+    return saved.load(spark, version)
+
+
+def answer_shoppers(spark: SparkSession, data_dir: str, store: TableStore, seed: int = 1) -> DataFrame:
+    """One product per shopper from the recommender saved last; fits nothing."""
+    recommender = latest_recommender(spark, store)
+    return store.replace_table(recommender.recommend(_shoppers(spark, data_dir), seed),
+                               "served_recommendations")
 
 
 def serve_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_init: int = 10,
                           store: TableStore | None = None) -> DataFrame:
-    """Answers shoppers from the saved recommender, which is trained at the first call only."""
+    """Trains and saves a recommender, then answers shoppers from what was saved."""
     store = store or TableStore(spark).of_input(data_dir)
-    recommender = saved_recommender(spark, data_dir, store, n_init)
-    return store.replace_table(recommender.recommend(_shoppers(spark, data_dir), seed),
-                               "served_recommendations")
+    train_version(spark, data_dir, store, n_init)
+    return answer_shoppers(spark, data_dir, store, seed)
 
 
 def recommend_from_reviews(spark: SparkSession, data_dir: str, seed: int = 1, rounds: int = 20,

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosmoseg.functions import ANSWER_CODES
+from cosmoseg.functions import ANSWER_CODES, MAKEUP_KEYWORDS, contains_any
 from cosmoseg.operators import products as prod
 from cosmoseg.operators import quality
+from cosmoseg.plans.features import load_frames
+from cosmoseg.plans.sql_parts import FEATURE_CTES
 from cosmoseg.sources.inputs import read_table
 from cosmoseg.sources.store import TableStore
 
@@ -22,6 +24,19 @@ def validate_listing_rows(spark: SparkSession, data_dir: str,
     return quality.rule_counts(products, rules)
 
 
+def misfiled_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a review question about make-up, and whether skincare features include them."""
+    current = prod.latest_rows(read_table(spark, data_dir, "products").select(*prod.PRODUCT_COLUMNS))
+    makeup = (read_table(spark, data_dir, "review_detail")
+              .filter(contains_any(F.col("review_detailquestion"), MAKEUP_KEYWORDS))
+              .select("pdt_id", "review_detailquestion").distinct()
+              .groupBy("pdt_id").agg(F.count("*").alias("questions")))
+    featured = load_frames(spark, data_dir).features.select("pdt_id", F.lit(True).alias("in_features"))
+    return (current.join(makeup, "pdt_id").join(featured, "pdt_id", "left")
+            .select("pdt_id", "product_name", "brand_name", "questions",
+                    F.coalesce("in_features", F.lit(False)).alias("in_features")))
+
+
 def validate_review_rows(spark: SparkSession, data_dir: str,
                          store: TableStore | None = None) -> DataFrame:
     """Counts review rows breaking each rule; quarantines rows breaking any rule but the 0% one."""
@@ -151,3 +166,17 @@ SELECT pdt_id, CAST(count(*) AS BIGINT) AS crawls, arg_min(price, crawled_at) AS
        arg_max(price, crawled_at) AS last_price, min(low) AS min_price, max(price) AS max_price,
        CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> price) AS BIGINT) AS changes
 FROM l GROUP BY pdt_id"""
+
+MISFILED_PRODUCTS_SQL = FEATURE_CTES + """,
+current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pdt_id ORDER BY crawled_at DESC,
+      price DESC NULLS LAST, product_name DESC, brand_name DESC NULLS LAST, review_num DESC) AS place FROM products)
+  WHERE place = 1),
+makeup AS (
+  SELECT pdt_id, count(DISTINCT review_detailquestion) AS questions FROM review_detail
+  WHERE contains(review_detailquestion, '발색력') OR contains(review_detailquestion, '피부톤')
+     OR contains(review_detailquestion, '지속력')
+  GROUP BY pdt_id)
+SELECT c.pdt_id, c.product_name, c.brand_name, m.questions,
+       c.pdt_id IN (SELECT pdt_id FROM features) AS in_features
+FROM current c JOIN makeup m ON m.pdt_id = c.pdt_id"""

@@ -149,9 +149,8 @@ def stream_review_snapshots(spark: SparkSession, data_dir: str, store: TableStor
     parsed = pages.review_pages(stream_table(spark, data_dir, "product_pages",
                                              max_files_per_trigger))
     answers = F.transform(F.col("answers"), lambda a, i: F.struct(
-        pages.html_text(a["q"]).alias("review_detailquestion"),
-        pages.html_text(a["s"]).alias("response"),
-        pages.parse_percent(pages.html_text(a["e"])).cast("double").alias("response_percent"),
+        a["q"].alias("review_detailquestion"), a["s"].alias("response"),
+        a["percent"].cast("double").alias("response_percent"),
         i.cast("int").alias("response_pos")))
     snaps = parsed.filter(F.col("outcome") == "ok").select(
         pages.last_path_segment(F.col("url")).alias("pdt_id"), "fetched_at", "fetch_id",
@@ -183,7 +182,9 @@ def stream_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_
     from cosmoseg.plans import models as plans
 
     store = store or TableStore(spark).of_input(data_dir)
-    recommender = plans.saved_recommender(spark, data_dir, store, n_init)
+    if store.latest_version("recommender") is None:
+        plans.train_version(spark, data_dir, store, n_init)
+    recommender = plans.latest_recommender(spark, store)
     valid, _ = prof.split_profiles(stream_table(spark, data_dir, "profiles",
                                                 max_files_per_trigger))
     latest = prof.latest_valid(valid)

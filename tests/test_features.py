@@ -8,7 +8,7 @@ FEATURE_JOBS = ["clean_review_rows", "weighted_scores", "pivot_scores", "mean_pr
                 "profile_columns", "preview_features", "incomplete_products", "minmax_scale"]
 REPORT_JOBS = ["validate_listing_rows", "validate_review_rows", "duplicate_listing_report",
                "unknown_responses", "percent_sum_check", "question_response_summary",
-               "price_history"]
+               "price_history", "misfiled_products"]
 SHOPPER_JOBS = ["clean_profiles", "encode_profiles", "filter_match_counts"]
 
 

@@ -1,3 +1,5 @@
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +122,51 @@ def test_cards_of_untidy_lists(spark):
         (0, "1", "Caf\u00e9 \ufffd &nosuch; \ufffd"), (1, "2", "B \u00b7 C \ufffd")]
 
 
+def test_pages_put_together_at_random_match_tree_reader(spark):
+    # Made-up listings and review blocks from untidy pieces of markup.
+    rng = random.Random(7)
+
+    def name():
+        return rng.choice(["Calm", "a < b", "&copy 2020", "&#150;", "<b>x</b> y", "<div>in</div> out", ""])
+
+    def card():
+        parts = [f"<a href='/Product/{rng.randint(1, 99)}'>", f"<A HREF=/Product/{rng.randint(1, 99)}>",
+                 f"<div class='x ellipsis'>{name()}</div>", f"<DIV CLASS=ellipsis>{name()}</DIV>",
+                 f'<div class="brand">{name()}</div>', "<span class=discount_price>1,200</span>",
+                 "<div class='review_box'><div class='review_count'>3,100</div></div>",
+                 "<ul><li>red<li>blue</ul>", "<ol><li>one</ol>", "<!-- <li> -->", "<script>'<li>'</script>"]
+        body = "".join(rng.sample(parts, rng.randint(2, len(parts))))
+        return rng.choice(["<li>{}</li>", "<LI>{}", "<li class=x>{}</li>\n"]).format(body)
+
+    def some_cards():
+        return "".join(card() for _ in range(rng.randint(0, 3)))
+
+    def listing():
+        lists = ["<ul>{}</ul>", "<UL id=b>{}</UL>", "<h2>More</h2><ul>{}</ul>", "<div><ul>{}</ul></div>",
+                 "<ol>{}</ol>"]
+        inner = "".join(rng.choice(lists).format(some_cards()) for _ in range(rng.randint(0, 3)))
+        return f"<div class='thumbnail_list a'>{inner}</div>"
+
+    def block():
+        answers = "".join(rng.choice([
+            "<div class=pdt_review--per><strong>{}</strong><em>7%</em></div>",
+            "<DIV class='pdt_review--per b'><STRONG>{}</STRONG><EM>30%</EM></DIV>"]).format(name())
+            for _ in range(rng.randint(0, 3)))
+        return f"<div class='pdt_review--score'><H5>{name()}</H5>{answers}</div><!-- <div class='brand'> -->"
+
+    made = [(k, f"http://s/{k}", 1, 200, _page("".join(
+        rng.choice([listing, block])() for _ in range(rng.randint(0, 3))) + "<ul><li>other</ul>"))
+        for k in range(400)]
+    df = spark.createDataFrame(made, "fetch_id long, url string, page_no int, status int, html string").withColumn(
+        "fetched_at", F.lit(None).cast("timestamp"))
+    cards = [c for k, _, n, status, html in made for c in ref.listing_cards(k, n, None, status, html)]
+    assert len(cards) > 200
+    assert_same_rows(pages.listing_cards(df), pd.DataFrame(cards, columns=CARD_COLS), CARD_COLS)
+    rows = [r for k, url, _, status, html in made for r in ref.review_page(k, url, None, status, html)[1]]
+    assert len(rows) > 200
+    assert_same_rows(pages.review_rows(pages.review_pages(df)), pd.DataFrame(rows, columns=REVIEW_COLS), REVIEW_COLS)
+
+
 @pytest.mark.parametrize("block, reason", [
     ("<div class='pdt_review--per'><strong>x</strong><em>1%</em></div></div><h5>late</h5>",
      "missing_question"),

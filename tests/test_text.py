@@ -7,7 +7,9 @@ from cosmoseg.functions import text
 
 SAMPLES = ["A&amp;B", "say &quot;hi&quot;", "&lt;b&gt;", "it&#39;s", "&#xAC00;&#44032;",
            "&amp;lt;", "a&nbsp;b", "& alone", "&unknown; x", "plain", "",
-           "&#x1F600; smile", "trailing &"]
+           "&#x1F600; smile", "trailing &", "&copy 2020", "&#38 x", "&#x26x", "&notit; &notin;", "&AMP &ampx",
+           "&#0;&#1;&#11;&#13;&#127;&#xFFFF;&#x1FFFE;&#xFDD0;.", "&#x110000;&#99999999999;&#xD800", "&#;&#x;&;",
+           *[f"&#{n};&#{n} " for n in range(125, 162)], "&frac12&frac123 &Yacute", "&bne;&ThickSpace;"]
 
 
 def test_unescape_matches_standard_library(spark):
