@@ -43,7 +43,7 @@ FEW = 3
 #: the same article and stays whole.
 VERSION = 50
 #: Larger hosts are searched in parts of about so many characters, but of so many pages at least.
-PART, PART_PAGES = 16_000_000, 100
+PART, PART_PAGES = 4_000_000, 100
 #: Runs are sent to all tasks up to so many bytes, and joined by host beyond.
 BROADCAST_BYTES = 64_000_000
 

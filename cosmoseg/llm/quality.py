@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cosmoseg.llm import tables
@@ -11,8 +11,10 @@ MIN_WORDS = 20
 #: Percent of words that may lie in repeated word windows.
 MAX_REPEATED = 30
 WINDOW = 8
-#: A source or language with fewer documents than this takes the limits of the wider group.
-MIN_GROUP = 200
+#: The limits of the wider group weigh as much in a group's own as so many of its documents.
+WIDER = 20
+#: Quantile sketches count values in buckets, each reaching this much higher than the last from LEAST on.
+STEP, LEAST = 0.01, 1e-4
 #: Limits lie this many interquartile ranges above the third quartile ...
 FENCE = 3.0
 #: ... and an interquartile range counts as at least this much, so that a measure which is
@@ -75,35 +77,59 @@ def measure(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "lang", "source", "c.*", "n_symbols", "n_dup_lines", "n_lines")
 
 
+def sketch(measured: DataFrame) -> DataFrame:
+    """(lang, source, measure, bucket, n): a quantile sketch of every measure for each group.
+
+    Sketches are merged by adding their counts. As these are whole numbers, any order gives the same
+    limits, also after a lost task. A group has some hundred buckets, however many documents it holds.
+    """
+    bucket = lambda m: F.greatest(F.ceil(F.log(F.greatest(m, F.lit(LEAST)) / LEAST) / F.log1p(F.lit(STEP))),
+                                  F.lit(0)).cast("int")
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), bucket(F.col(m)).alias("bucket")) for m in MEASURES])
+    return (measured.select("lang", "source", F.explode(values).alias("x"))
+            .groupBy("lang", "source", "x.measure", "x.bucket").agg(F.count("*").alias("n")))
+
+
+def fences(sketches: DataFrame, *keys: str) -> DataFrame:
+    """(keys, n, max_<measure>): the limits that follow from the merged sketches of each group."""
+    groups = Window.partitionBy(*keys, "measure")
+    merged = (sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+              .withColumn("upto", F.sum("n").over(groups.orderBy("bucket")))
+              .withColumn("total", F.sum("n").over(groups)))
+
+    def quantile(share: float) -> Column:
+        place = F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("bucket")))
+        return F.when(place == 0, 0.0).otherwise(LEAST * F.pow(F.lit(1 + STEP), place))
+
+    def fence(m: str, least: float) -> Column:
+        spread = F.greatest(F.col("high") - F.col("low"), F.lit(least))
+        return F.max(F.when(F.col("measure") == m, F.col("high") + FENCE * spread)).alias(f"max_{m}")
+
+    return (merged.groupBy(*keys, "measure").agg(
+        F.max("total").alias("n"), quantile(0.25).alias("low"), quantile(0.75).alias("high"))
+        .groupBy(*keys).agg(F.max("n").alias("n"), *[fence(m, x) for m, x in MEASURES.items()]))
+
+
 def limits(measured: DataFrame) -> DataFrame:
-    """(lang, source, max_<measure>): the upper limit of every measure for each group.
+    """(limit_lang, limit_source, limits): the upper limit of every measure for each group.
 
-    One pass builds a quantile sketch per language and source; merging those gives the sketches
-    per language and over all documents, which serve the groups too small for limits of their
-    own. The result has a row per group, however many documents that holds.
+    One pass builds a sketch per language and source; merging those gives the limits per language and
+    over all documents. The fewer documents a group has, the nearer its limits are to the wider ones.
     """
-    sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-
-    def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-
-    def fences(level: DataFrame, name: str, *keys: str) -> DataFrame:
-        def fence(m: str, least: float) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-            return high + FENCE * F.greatest(high - low, F.lit(least))
-
-        return level.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.when(
-            (F.col("n") >= MIN_GROUP) | F.lit(not keys),
-            F.struct(*[fence(m, x).alias(f"max_{m}") for m, x in MEASURES.items()])).alias(name))
-
-    groups = fences(sketches, "own", "lang", "source")
-    return (groups.join(fences(merged("lang"), "wide", "lang"),
-                        F.col("own_lang").eqNullSafe(F.col("wide_lang")), "left")
-            .crossJoin(F.broadcast(fences(merged(), "all")))
-            .select(F.col("own_lang").alias("limit_lang"), F.col("own_source").alias("limit_source"),
-                    F.coalesce("own", "wide", "all").alias("limits")))
+    sketches = tables.stored(sketch(measured), "sketches")
+
+    def blended(narrow: str, wide: str) -> list[Column]:
+        n = F.col(f"{narrow}.n")
+        return [((n * F.col(f"{narrow}.max_{m}") + WIDER * F.col(f"{wide}.max_{m}")) / (n + WIDER))
+                .alias(f"max_{m}") for m in MEASURES]
+
+    every = fences(sketches).alias("every")  # one row
+    langs = fences(sketches, "lang").alias("own").crossJoin(F.broadcast(every)).select(
+        "own.lang", *blended("own", "every")).alias("wide")
+    groups = fences(sketches, "lang", "source").alias("own")
+    return groups.join(langs, F.col("own.lang").eqNullSafe(F.col("wide.lang"))).select(
+        F.col("own.lang").alias("limit_lang"), F.col("own.source").alias("limit_source"),
+        F.struct(*blended("own", "wide")).alias("limits"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

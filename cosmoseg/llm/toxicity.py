@@ -18,6 +18,7 @@ SIZES, BITS = (4, 5, 6), 20
 #: The model is fitted on at most so many labelled texts, chosen by a hash of their ids.
 MAX_LABELLED = 20_000
 #: ... and looks at so many n-grams: those whose share differs most surely between the classes.
+#: With 20,000 it ranks held-out texts no better and finds fewer of the toxic ones.
 FEATURES = 4_000
 #: N-grams in fewer of the labelled texts than this are left out.
 MIN_TEXTS = 3

@@ -79,6 +79,26 @@ def test_limits_follow_the_group(spark):
     assert [r.doc_id for r in judged.filter("not kept").collect()] == [300]
 
 
+def test_limits_equal_quantiles_and_repeat(spark):
+    rng = np.random.default_rng(6)
+    rows = [("en" if k % 3 else None, f"s{k % 2}", float(x), float(x) / 9, float(x) * 3)
+            for k, x in enumerate(rng.gamma(2, 0.3, 3000))]
+    columns = ["lang", "source", *quality.MEASURES]
+    measured = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(
+        f"{m} double" for m in quality.MEASURES))
+    got = sorted(map(str, quality.limits(measured).collect()))
+    assert got == sorted(map(str, quality.limits(measured.repartition(9)).collect())) and len(got) == 4
+
+    def fence(keep, m):
+        low, high = np.quantile([r[columns.index(m)] for r in rows if keep(r)], [0.25, 0.75])
+        return high + quality.FENCE * max(high - low, quality.MEASURES[m])
+
+    for r in quality.limits(measured).collect():
+        for m in quality.MEASURES:
+            own = fence(lambda x: x[:2] == (r.limit_lang, r.limit_source), m)
+            assert r.limits[f"max_{m}"] == pytest.approx(own, rel=0.12)
+
+
 def test_contamination(spark):
     passage = " ".join(f"word{k}" for k in range(20))
     items = spark.createDataFrame([(7, passage), (10, "short Item"), (11, None), (None, passage)],
