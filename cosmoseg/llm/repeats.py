@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from cosmoseg.llm import tables
 
 MIN_WORDS = 50
-#: Up to so many documents with something to delete are sent to all tasks; more are joined.
-BROADCAST_ROWS = 300_000
+#: What to delete is sent to all tasks up to so many bytes; more is joined.
+BROADCAST_BYTES = 32_000_000
+#: Names with a larger share of all rows than this, such as that of the blank line, are looked up in
+#: every task, as there are few; rows of all others are joined.
+FREQUENT = 0.001
 
 
 def _key() -> Column:
@@ -18,9 +21,12 @@ def _key() -> Column:
 
 
 def _repeating(names: DataFrame) -> DataFrame:
-    """The rows whose ``name`` occurs more than once."""
-    often = names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
-    return names.join(often, "name", "left_semi")
+    """The rows of a stored table whose ``name`` occurs more than once."""
+    often = tables.stored(names.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1"), "often")
+    frequent = F.col("n") > FREQUENT * names.count()
+    known = F.broadcast(often.filter(frequent).select("name"))  # at most 1 / FREQUENT rows
+    return names.join(known, "name", "left_semi").unionByName(
+        names.join(known, "name", "left_anti").join(often.filter(~frequent).select("name"), "name", "left_semi"))
 
 
 def repeating_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -56,9 +62,9 @@ def block_names(lines: DataFrame, longest: int) -> DataFrame:
     while (size := 1 << len(names)) <= longest:
         ahead = names[-1].select("doc", (F.col("at") - size // 2).alias("at"),
                                  F.col("name").alias("next"))
-        longer = tables.stored(_repeating(
+        longer = tables.stored(_repeating(tables.stored(
             names[-1].filter(F.col("left") >= size).join(ahead, ["doc", "at"])
-            .select("doc", "at", F.xxhash64("name", "next").alias("name"), "left")), "names")
+            .select("doc", "at", F.xxhash64("name", "next").alias("name"), "left"), "blocks")), "names")
         if longer.isEmpty():
             break
         names.append(longer)
@@ -137,7 +143,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
     """
     key, cuts = "repeats__key", "repeats__cuts"  # names that ``docs`` will not have
     found = tables.stored(later_copies(docs, min_words).toDF(key, cuts), "cuts")
-    if found.count() <= BROADCAST_ROWS:
+    if (found.agg(F.sum(16 * F.size(cuts) + 64)).first()[0] or 0) <= BROADCAST_BYTES:
         found = F.broadcast(found)
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x, i: ~F.exists(
