@@ -39,12 +39,12 @@ def parsed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.review_pages(read_table(spark, data_dir, "product_pages"))
 
 
-def _as_products(cards: DataFrame) -> DataFrame:
+def as_products(cards: DataFrame) -> DataFrame:
     return cards.select("pdt_id", "product_name", "brand_name", "price", "review_num",
                         F.col("fetched_at").alias("crawled_at"), "fetch_id")
 
 
-def _as_reviews(rows: DataFrame) -> DataFrame:
+def as_reviews(rows: DataFrame) -> DataFrame:
     return rows.select("pdt_id", "review_detailquestion", "response", "response_percent",
                        "response_pos", F.col("fetched_at").alias("crawled_at"), "fetch_id")
 
@@ -52,7 +52,7 @@ def _as_reviews(rows: DataFrame) -> DataFrame:
 def store_listings(store: TableStore, parsed: DataFrame) -> DataFrame:
     """Appends the cards of new fetches to ``products`` and reports unusable pages."""
     cards = pages.cards_of(parsed)
-    store.append_rows(_as_products(cards), "products", schemas.STORED_PRODUCTS,
+    store.append_rows(as_products(cards), "products", schemas.STORED_PRODUCTS,
                       skip_done_on="fetch_id")
     bad = parsed.filter(F.col("outcome").isin("failed", "rejected")).select(
         "fetch_id", "url", "fetched_at", "status",
@@ -65,7 +65,7 @@ def store_listings(store: TableStore, parsed: DataFrame) -> DataFrame:
 def store_reviews(store: TableStore, parsed: DataFrame) -> DataFrame:
     """Appends the answers of new fetches to ``review_detail``; quarantines rejected pages."""
     rows = pages.review_rows(parsed)
-    store.append_rows(_as_reviews(rows), "review_detail", schemas.STORED_REVIEWS,
+    store.append_rows(as_reviews(rows), "review_detail", schemas.STORED_REVIEWS,
                       skip_done_on="fetch_id")
     rejected = parsed.filter(F.col("outcome") == "rejected").select(
         "fetch_id", "url", "fetched_at", "status", "reason")

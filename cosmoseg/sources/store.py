@@ -1,8 +1,10 @@
 """The library's own tables: typed Parquet folders under one store root.
 
 Appended tables are one folder of files; replaced (derived) tables keep one folder per
-version and are read at their newest complete version. Appends never de-duplicate rows by value (reruns of a crawl may store a card twice), but
-the ingest jobs pass ``skip_done_on`` so a page already stored is never appended again.
+version and are read at their newest complete version. Appends never de-duplicate rows by
+value (reruns of a crawl may store a card twice), but the ingest jobs pass ``skip_done_on``
+so a page already stored is never appended again. Streams add a folder for each of their
+batches beside the appended files, ``<table>_batches/batch_id=<n>``.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import types as T
 
 from cosmoseg.session import store_dir
 
+#: The page fetch that a row stems from; a stream and a batch job may both store the same one.
+FETCH = "fetch_id"
+
 
 class TableStore:
     """Named tables in a folder shared by the cluster (``spark.cosmoseg.store.dir``)."""
@@ -62,11 +67,41 @@ class TableStore:
             self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
 
     def scan_table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """All rows of an appended table, or the newest version of a replaced one."""
+        """All rows of an appended table, or the newest version of a replaced one.
+
+        What streams added is included, but for fetches that batch jobs appended as well.
+        """
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.latest_version(name) or self.path(name))
+        version = self.latest_version(name)
+        rows, streamed = reader.parquet(version or self.path(name)), self.scan_batches(name)
+        if version or streamed is None:
+            return rows
+        if FETCH in rows.columns:
+            streamed = streamed.join(rows.select(FETCH).distinct(), FETCH, "left_anti")
+        return rows.unionByName(streamed.select(*rows.columns))
+
+    def scan_batches(self, name: str) -> DataFrame | None:
+        """What streams added to ``name``, with the ``batch_id`` of each row."""
+        path, fs = self._fs(self.path(f"{name}_batches"))
+        return self.spark.read.parquet(str(path)) if fs.exists(path) else None
+
+    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Adds one batch of a stream to ``name``, whole and once, reading nothing stored before.
+
+        The rows are written aside and the folder is renamed when it is complete, so a batch that
+        is there is done, and a replay after a stop leaves it alone. The store must lie in a file
+        system that renames folders in one step.
+        """
+        place, fs = self._fs(self.path(f"{name}_batches/batch_id={batch_id}"))
+        if fs.exists(place):
+            return
+        aside = self.path(f"_unfinished/{name}-{batch_id}-{uuid.uuid4().hex}")
+        df.write.parquet(aside)
+        fs.mkdirs(place.getParent())
+        if not fs.rename(self._fs(aside)[0], place):
+            raise OSError(f"{aside} could not be renamed to {place}")
 
     def append_rows(self, df: DataFrame, name: str, schema: T.StructType | None = None,
                     skip_done_on: str | None = None) -> None:

@@ -1,14 +1,16 @@
 """Streaming ingest of stored pages, review snapshots and recommendations.
 
 * Listing and product pages are parsed per micro-batch with the same expressions as the
-  batch ingest and appended keyed by ``fetch_id``; a restart replays at most the last
-  batch and the keyed append drops what is already stored.
+  batch ingest. Each batch becomes one partition of the tables it adds to, written whole and
+  once, so its cost doesn't grow with what is stored and a restart repeats nothing.
 * Snapshots and recommendations keep, per product or shopper, the best row seen so far in
   Spark's streaming aggregation state (``max_by`` in update mode), so an older fetch or
-  submission that arrives late never replaces a newer one. Each batch's changed keys go
-  to a change log partitioned by ``batch_id``; the current table is the latest change per
-  key. After each run the current state is written as a new compacted version, so later
-  reads only scan the batches logged since.
+  submission that arrives late never replaces a newer one. The state lies in RocksDB on the
+  executors' disks, not in their memory. Each batch's changed keys are one partition of a
+  change log; the current table is the latest change per key. After each run the current
+  state is written as a new compacted version, so later reads only scan the batches since.
+
+A stream's progress lies in the store beside its tables: to start over, take a new store.
 """
 
 from __future__ import annotations
@@ -18,37 +20,50 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cosmoseg.operators import profiles as prof
+from cosmoseg.plans import catalog
 from cosmoseg.sources import pages, schemas
 from cosmoseg.sources.inputs import stream_table
 from cosmoseg.sources.store import TableStore
 
-CARD_COLUMNS = ["fetch_id", "page_no", "item_pos", "pdt_id", "product_name", "brand_name",
-                "price", "review_num", "fetched_at"]
-REVIEW_ROW_COLUMNS = ["fetch_id", "pdt_id", "review_detailquestion", "response",
-                      "response_percent", "response_pos", "fetched_at"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+CARDS = T.StructType([
+    T.StructField("fetch_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
+    T.StructField("item_pos", T.IntegerType()), T.StructField("pdt_id", T.StringType()),
+    T.StructField("product_name", T.StringType()), T.StructField("brand_name", T.StringType()),
+    T.StructField("price", T.IntegerType()), T.StructField("review_num", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType())])
+REVIEW_ROWS = T.StructType([
+    T.StructField("fetch_id", T.LongType()), T.StructField("pdt_id", T.StringType()),
+    T.StructField("review_detailquestion", T.StringType()),
+    T.StructField("response", T.StringType()),
+    T.StructField("response_percent", T.DoubleType()),
+    T.StructField("response_pos", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType())])
 
 
 def _run(stream: DataFrame, store: TableStore, name: str,
          handler: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
     """Runs the stream until all available input is processed (then stops)."""
-    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-             .option("checkpointLocation", store.path(f"_streams/{name}"))
-             .trigger(availableNow=True).start())
+    before = store.spark.conf.get(STATE_STORE)
+    store.spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+                 .option("checkpointLocation", store.path(f"_streams/{name}"))
+                 .trigger(availableNow=True).start())
+    finally:
+        store.spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
-def _write_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
-    """Appends a batch's changed keys under its ``batch_id``. A replayed batch writes the
-    same rows again, which the latest-change read collapses."""
-    changes.write.mode("append").parquet(store.path(f"{table}/batch_id={batch_id}"))
-
-
 def _current(store: TableStore, table: str, key: str) -> DataFrame:
     """Latest change per key: the newest compacted state plus the batches logged after it
     (older batch partitions are pruned by ``batch_id``)."""
-    log = store.spark.read.parquet(store.path(table))
+    log = store.scan_batches(table)
     cols = [c for c in log.columns if c not in (key, "batch_id")]
     compacted = store.latest_version(f"{table}_compacted")
     if compacted is not None:
@@ -69,74 +84,49 @@ def _compact(store: TableStore, table: str, key: str) -> DataFrame:
     return current.drop("batch_id")
 
 
+def _add(store: TableStore, rows: DataFrame, name: str, schema: T.StructType, batch_id: int) -> None:
+    store.write_batch(rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]), name, batch_id)
+
+
 def stream_listing_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                           max_files_per_trigger: int | None = 1) -> DataFrame:
     """Parses listing pages as they arrive; appends their cards to products."""
     store = store or TableStore(spark).of_input(data_dir)
-    store.ensure_table("stream_listing_cards", _card_schema(spark))
+    store.ensure_table("stream_listing_cards", CARDS)
+    store.ensure_table("products", schemas.STORED_PRODUCTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = pages.parse_listing_pages(batch).cache()
         cards = pages.cards_of(parsed)
-        store.append_rows(cards.select(*CARD_COLUMNS), "stream_listing_cards",
-                          skip_done_on="fetch_id")
-        store.append_rows(cards.select("pdt_id", "product_name", "brand_name", "price",
-                                       "review_num", F.col("fetched_at").alias("crawled_at"),
-                                       "fetch_id"),
-                          "products", schemas.STORED_PRODUCTS, skip_done_on="fetch_id")
+        _add(store, cards, "stream_listing_cards", CARDS, batch_id)
+        _add(store, catalog.as_products(cards), "products", schemas.STORED_PRODUCTS, batch_id)
         parsed.unpersist()
 
     _run(stream_table(spark, data_dir, "listing_pages", max_files_per_trigger), store,
          "stream_listing_ingest", handle)
-    return store.scan_table("stream_listing_cards").select(*CARD_COLUMNS)
-
-
-def _card_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("fetch_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
-        T.StructField("item_pos", T.IntegerType()), T.StructField("pdt_id", T.StringType()),
-        T.StructField("product_name", T.StringType()),
-        T.StructField("brand_name", T.StringType()), T.StructField("price", T.IntegerType()),
-        T.StructField("review_num", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType())])
-
-
-def _review_row_schema():
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("fetch_id", T.LongType()), T.StructField("pdt_id", T.StringType()),
-        T.StructField("review_detailquestion", T.StringType()),
-        T.StructField("response", T.StringType()),
-        T.StructField("response_percent", T.DoubleType()),
-        T.StructField("response_pos", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType())])
+    return store.scan_table("stream_listing_cards", CARDS)
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                          max_files_per_trigger: int | None = 1) -> DataFrame:
     """Parses product pages as they arrive; appends answers and quarantines rejected pages."""
     store = store or TableStore(spark).of_input(data_dir)
-    store.ensure_table("stream_review_rows", _review_row_schema())
+    store.ensure_table("stream_review_rows", REVIEW_ROWS)
+    store.ensure_table("review_detail", schemas.STORED_REVIEWS)
+    store.ensure_table("quarantine_review_pages", schemas.PAGE_REPORT)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = pages.review_pages(batch).cache()
         rows = pages.review_rows(parsed)
-        store.append_rows(rows.select(*REVIEW_ROW_COLUMNS), "stream_review_rows",
-                          skip_done_on="fetch_id")
-        store.append_rows(rows.select("pdt_id", "review_detailquestion", "response",
-                                      "response_percent", "response_pos",
-                                      F.col("fetched_at").alias("crawled_at"), "fetch_id"),
-                          "review_detail", schemas.STORED_REVIEWS, skip_done_on="fetch_id")
-        rejected = parsed.filter(F.col("outcome") == "rejected").select(
-            "fetch_id", "url", "fetched_at", "status", "reason")
-        store.append_rows(rejected, "quarantine_review_pages", schemas.PAGE_REPORT,
-                          skip_done_on="fetch_id")
+        _add(store, rows, "stream_review_rows", REVIEW_ROWS, batch_id)
+        _add(store, catalog.as_reviews(rows), "review_detail", schemas.STORED_REVIEWS, batch_id)
+        _add(store, parsed.filter(F.col("outcome") == "rejected"), "quarantine_review_pages",
+             schemas.PAGE_REPORT, batch_id)
         parsed.unpersist()
 
     _run(stream_table(spark, data_dir, "product_pages", max_files_per_trigger), store,
          "stream_review_ingest", handle)
-    return store.scan_table("stream_review_rows").select(*REVIEW_ROW_COLUMNS)
+    return store.scan_table("stream_review_rows", REVIEW_ROWS)
 
 
 def stream_review_snapshots(spark: SparkSession, data_dir: str, store: TableStore | None = None,
@@ -159,9 +149,9 @@ def stream_review_snapshots(spark: SparkSession, data_dir: str, store: TableStor
         F.struct("fetched_at", "answers"), F.struct("fetched_at", "fetch_id")).alias("b"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_changes(store, "review_snapshot_changes",
-                       batch.select("pdt_id", F.col("b.fetched_at").alias("crawled_at"),
-                                    F.col("b.answers").alias("answers")), batch_id)
+        store.write_batch(batch.select("pdt_id", F.col("b.fetched_at").alias("crawled_at"),
+                                       F.col("b.answers").alias("answers")),
+                          "review_snapshot_changes", batch_id)
 
     _run(best, store, "stream_review_snapshots", handle, output_mode="update")
     current = _compact(store, "review_snapshot_changes", "pdt_id")
@@ -197,8 +187,8 @@ def stream_recommendations(spark: SparkSession, data_dir: str, seed: int = 1, n_
         shoppers = spark.read.parquet(staged)
         recs = recommender.recommend(prof.encode_profiles(shoppers), seed)
         changes = recs.join(shoppers.select("user_id", "answered_at"), "user_id")
-        _write_changes(store, "recommendation_changes",
-                       changes.select("user_id", "answered_at", "cluster", "pdt_id"), batch_id)
+        store.write_batch(changes.select("user_id", "answered_at", "cluster", "pdt_id"),
+                          "recommendation_changes", batch_id)
 
     _run(latest, store, "stream_recommendations", handle, output_mode="update")
     return _compact(store, "recommendation_changes", "user_id").select(
