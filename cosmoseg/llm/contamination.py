@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,10 @@ from cosmoseg.llm import tables
 WINDOW = 13
 #: A document is contaminated if benchmark n-grams cover at least this share of its words.
 SHARE = 0.05
-#: So many benchmark n-grams are sent to the tasks at once; a larger benchmark takes more passes.
-BLOCK = 100_000
+#: The scan itself holds up to so many benchmark n-grams; the windows are joined with more.
+IN_SCAN = 100_000
+#: Of up to so many n-grams the join sends all hashes to every task, about 50 bytes each.
+IN_BROADCAST = 2_000_000
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 HITS = "array<struct<start:int,size:int,code:bigint>>"
 
@@ -42,21 +42,15 @@ def benchmark_grams(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
                     F.array_join("words", " ").alias("gram"), "items"))
 
 
-def _blocks(grams: DataFrame) -> Iterator[list[Row]]:
-    rows = grams.select("size", "code", "gram").sort("size", "code").toLocalIterator()
-    while block := list(islice(rows, BLOCK)):
-        yield block
-
-
-def _find(block: list[Row], words: Column) -> Column:
-    """The windows of ``words`` that equal an n-gram of ``block``: by hash, then by word.
+def _find(grams: list[Row], words: Column) -> Column:
+    """The windows of ``words`` that equal one of ``grams``: by hash, then by word.
 
     Each n-gram is looked for only around its longest word, which few documents hold.
     """
     found = F.array().cast(HITS)
-    for size, rows in groupby(block, lambda r: r["size"]):
-        codes, grams = zip(*((r["code"], r["gram"]) for r in rows))
-        rare = {max(gram.split(" "), key=len) for gram in grams}
+    for size, rows in groupby(grams, lambda r: r["size"]):
+        codes, texts = zip(*((r["code"], r["gram"]) for r in rows))
+        rare = {max(text.split(" "), key=len) for text in texts}
         last = F.size(words) - size + 1
         near = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(*rare), i + 1)))
         starts = F.array_distinct(F.flatten(F.transform(near, lambda i: F.sequence(
@@ -66,7 +60,7 @@ def _find(block: list[Row], words: Column) -> Column:
                 i.alias("start"), F.lit(size).alias("size"),
                 F.xxhash64(F.slice(words, i, size)).alias("code"))),
             lambda x: x["code"].isin(*codes)
-            & F.array_join(F.slice(words, x["start"], size), " ").isin(*grams))
+            & F.array_join(F.slice(words, x["start"], size), " ").isin(*texts))
         found = F.concat(found, F.when(last > 0, hits).otherwise(F.array().cast(HITS)))
     return found
 
@@ -82,26 +76,61 @@ def _covered(hits: Column) -> Column:
     return step["n"]
 
 
+def _summary(words: Column, hits: Column) -> Column:
+    return tables.let(hits, lambda hits: F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        _covered(hits).cast("long").alias("n_hit"), hits.alias("hits")))
+
+
 def scan(docs: DataFrame, grams: DataFrame, out: str) -> DataFrame:
     """``docs`` with a struct column ``out``: n_words, n_hit and the ``hits`` themselves.
 
     A projection without a shuffle: the windows of each text are looked up in a hash set of the
     benchmark's n-grams that goes to every task, and those found are compared word for word.
-    A document word inside any window found counts as hit. Null texts have no words.
+    A document word inside any window found counts as hit. Null texts have no words. With more
+    n-grams than ``IN_SCAN`` the windows are found by ``scan_by_join``, with the same result.
     """
-    def result(block: list[Row], before: Column, words: Column) -> Column:
-        return tables.let(F.concat(before, _find(block, words)), lambda hits: F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _covered(hits).cast("long").alias("n_hit"), hits.alias("hits")))
+    if grams.count() > IN_SCAN:
+        return scan_by_join(docs, grams, out)
+    rows = grams.select("size", "code", "gram").sort("size", "code").collect()
+    return docs.withColumn(out, tables.let(
+        _words(F.col("text")), lambda words: _summary(words, _find(rows, words))))
 
-    blocks, before, scanned = _blocks(grams), F.array().cast(HITS), docs
-    block = next(blocks, [])
-    while True:
-        scanned = scanned.withColumn(
-            out, tables.let(_words(F.col("text")), partial(result, block, before)))
-        if not (block := next(blocks, [])):
-            return scanned
-        scanned, before = tables.stored(scanned, "contamination-pass"), F.col(out)["hits"]
+
+def scan_by_join(docs: DataFrame, grams: DataFrame, out: str) -> DataFrame:
+    """``scan`` for a benchmark of any size, in two passes over ``docs``.
+
+    The first joins the hash of every window with those of the n-grams, of which few are left;
+    the second compares these with the text, word for word.
+    """
+    row, near = f"{out}row", f"{out}near"
+    docs = tables.stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    sizes = [r["size"] for r in grams.select("size").distinct().collect()]  # up to the window's
+
+    def windows(words: Column) -> Column:
+        return F.concat(*[
+            F.when(F.size(words) >= size, F.transform(
+                F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.struct(
+                    i.alias("start"), F.lit(size).alias("size"),
+                    F.xxhash64(F.slice(words, i, size)).alias("code"))))
+            .otherwise(F.array().cast(HITS)) for size in sizes])
+
+    codes = grams.select("code").distinct()
+    if grams.count() <= IN_BROADCAST:
+        codes = F.broadcast(codes)
+    found = (docs.select(row, F.explode(tables.let(_words(F.col("text")), windows)).alias("w"))
+             .select(row, "w.*").join(codes, "code", "left_semi")
+             .join(grams.select("code", "gram"), "code")
+             .groupBy(row).agg(F.collect_list(F.struct("start", "size", "code", "gram")).alias(near)))
+
+    def equal(words: Column) -> Column:
+        same = F.filter(near, lambda x: F.array_join(
+            F.slice(words, x["start"], x["size"]), " ") == x["gram"])
+        hits = F.transform(same, lambda x: F.struct(x["start"], x["size"], x["code"]))
+        return _summary(words, F.coalesce(hits.cast(HITS), F.array().cast(HITS)))
+
+    return (docs.join(tables.stored(found, "windows-found"), row, "left")
+            .withColumn(out, tables.let(_words(F.col("text")), equal)).drop(row, near))
 
 
 def is_contaminated(found: str, share: float = SHARE) -> Column:
@@ -133,7 +162,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         is_contaminated("found", share).alias("contaminated"),
         F.explode_outer(F.array_distinct("found.hits.code")).alias("code"))
     held = grams.select("code", "items")
-    if grams.count() <= BLOCK:
+    if grams.count() <= IN_SCAN:
         held = F.broadcast(held)
     return (found.join(held, "code", "left")
             .groupBy("row", "doc_id", "n_words", "n_hit", "contaminated")

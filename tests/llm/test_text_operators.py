@@ -1,6 +1,7 @@
 """Operators on single texts against plain Python, on small rows that include odd ones."""
 
 
+import random
 import re
 from html import unescape
 
@@ -115,6 +116,41 @@ def test_contamination(spark):
     assert contamination.remove_contaminated(frame(spark, docs), items.limit(0)).count() == 7
 
 
+@pytest.mark.parametrize("in_scan, in_broadcast", [(1000, 0), (0, 1000), (0, 0)])
+def test_contamination_equals_brute_force(spark, monkeypatch, in_scan, in_broadcast):
+    monkeypatch.setattr(contamination, "IN_SCAN", in_scan)
+    monkeypatch.setattr(contamination, "IN_BROADCAST", in_broadcast)
+    draw, window = random.Random(3), 4
+
+    def made_up(longest):
+        return " ".join(draw.choice("abcdefgh") for _ in range(draw.randint(0, longest)))
+
+    items = {f"i{k}": made_up(9) for k in range(12)}
+    docs = [made_up(60) for _ in range(80)] + ["", None, "a b c d " * 500]
+
+    def expected(text):
+        words, hit, holders = (text or "").split(), set(), set()
+        for item, passage in items.items():
+            of = passage.split()
+            size = min(window, len(of))
+            grams = {tuple(of[i:i + size]) for i in range(len(of) - size + 1)} if of else set()
+            for i in range(len(words) - size + 1):
+                if tuple(words[i:i + size]) in grams:
+                    hit.update(range(i, i + size))
+                    holders.add(item)
+        return len(words), len(hit), sorted(holders), bool(hit) and 20 * len(hit) >= len(words)
+
+    rows = spark.createDataFrame([(k, text) for k, text in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in
+           contamination.contamination(rows, benchmark, window).collect()}
+    assert got == {k: expected(text) for k, text in enumerate(docs)}
+    left = contamination.remove_contaminated(rows.union(rows), benchmark, window)
+    assert left.columns == rows.columns
+    assert sorted(r.doc_id for r in left.collect()) == sorted(
+        2 * [k for k, text in enumerate(docs) if not expected(text)[3]])
+
+
 def test_main_text(spark):
     page = """<body><nav>Menu</nav><div class="cookie-notice">Accept</div><article><h1>T&eacute;st</h1>
       <p>One <b>two</b><br>three<p>Four &amp; more<ul><li>a<li>b</ul><div id="comments"><p>Me too</div>
