@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from cosmoseg.session import checkpoint_dir
 
 LEAF_ROWS = 64
-MAX_DEPTH = 20
+#: The splits of the first levels, at most 2 ** 16 a group, are sent to every task. Below them no
+#: node holds many of the rows, so rows and splits meet by partition.
+SENT_LEVELS = 16
 
 
 def _levels(n: int) -> int:
-    return max(0, min(MAX_DEPTH, math.ceil(math.log2(max(1, n) / LEAF_ROWS))))
+    return max(0, math.ceil(math.log2(max(1, n) / LEAF_ROWS)))
 
 
 def build_tree(products: DataFrame, group: str, dims: list[str], price: str,
@@ -38,7 +40,9 @@ def build_tree(products: DataFrame, group: str, dims: list[str], price: str,
         axis = axes[level % len(axes)]
         splits = rows.groupBy(group, "node").agg(
             F.percentile_approx(axis, 0.5, 1000).alias("__split"))
-        rows = (rows.join(F.broadcast(splits), [group, "node"])
+        if level <= SENT_LEVELS:
+            splits = F.broadcast(splits)
+        rows = (rows.join(splits, [group, "node"])
                 .withColumn("node", F.col("node") * 2
                             + (F.col(axis) > F.col("__split")).cast("bigint"))
                 .drop("__split")).checkpoint()

@@ -7,6 +7,7 @@ wish if the indicator of the shopper's letter is set.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,30 @@ def match_counts(shoppers: DataFrame, products: DataFrame) -> DataFrame:
         "skin", SCORE_FEATURES, "price", "user_id", "pdt_id")
 
 
+def relaxed_counts(shoppers: DataFrame, products: DataFrame) -> DataFrame:
+    """(user_id, wish, matches, cheapest_pdt_id): what giving up one wish would bring.
+
+    Six rows for each shopper whose wishes no product meets: the products that meet the other five.
+    A wish given up is one that every product meets: no least score, no budget, or the skin ``any``,
+    under which every product is listed a second time.
+    """
+    unmet = match_counts(shoppers, products).filter("matches = 0").select("user_id")
+    asked = shoppers.join(unmet, "user_id", "left_semi").withColumn(
+        "wish", F.explode(F.array(*map(F.lit, WISHES[:-1]))))
+
+    def unless_given_up(name: str, met_by_all) -> Column:
+        return F.when(F.col("wish") == name, F.lit(met_by_all)).otherwise(F.col(name))
+
+    asked = asked.select(
+        F.struct("user_id", "wish").alias("asked"), unless_given_up("skin_type", "any").alias("skin"),
+        unless_given_up("price", math.inf).alias("price"),
+        *[unless_given_up(c, -math.inf).alias(c) for c in SCORE_FEATURES])
+    listed = products.withColumn("skin", F.explode(F.array(skin_letter(), F.lit("any"))))
+    return dominance.dominating_counts(
+        asked, listed.filter("skin is not null"), "skin", SCORE_FEATURES, "price", "asked", "pdt_id").select(
+        "asked.*", "matches", "cheapest_pdt_id")
+
+
 def _pairs_at_least(offered: DataFrame, wished: DataFrame) -> int:
     """The number of pairs of rows (value offered, value wished) with offered >= wished.
 

@@ -33,6 +33,14 @@ def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wishes.match_counts(clean_profiles(spark, data_dir), load_frames(spark, data_dir).features)
 
 
+def relax_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For shoppers whose wishes no product meets: how many products each of the six wishes
+    keeps from them on its own, and the cheapest of these (ties to the smaller pdt_id)."""
+    from cosmoseg.plans.features import load_frames
+
+    return wishes.relaxed_counts(clean_profiles(spark, data_dir), load_frames(spark, data_dir).features)
+
+
 VALID_PROFILES_CTE = """valid AS (
   SELECT user_id, spreadability, irritation, stickiness, scent, price,
          lower(regexp_replace(skin_type, '^\\s+|\\s+$', '', 'g')) AS skin_type, answered_at
@@ -71,3 +79,25 @@ SELECT s.user_id, CAST(count(m.pdt_id) AS BIGINT) AS matches,
        arg_min(m.pdt_id, (m.price, m.pdt_id)) AS cheapest_pdt_id
 FROM latest s LEFT JOIN matched m ON s.user_id = m.user_id
 GROUP BY s.user_id"""
+
+RELAX_FILTER_SQL = "WITH " + VALID_PROFILES_CTE + """,
+""" + FEATURE_CTES[len("WITH "):] + """,
+pairs AS (
+  SELECT s.user_id, f.pdt_id, f.price, list_filter([
+      CASE WHEN f.spreadability < s.spreadability THEN 'spreadability' END,
+      CASE WHEN f.irritation < s.irritation THEN 'irritation' END,
+      CASE WHEN f.stickiness < s.stickiness THEN 'stickiness' END,
+      CASE WHEN f.scent < s.scent THEN 'scent' END,
+      CASE WHEN f.price > s.price THEN 'price' END,
+      CASE WHEN CASE s.skin_type WHEN 'a' THEN f.skintype_a WHEN 'b' THEN f.skintype_b
+                WHEN 'c' THEN f.skintype_c ELSE f.skintype_d END = 0 THEN 'skin_type' END],
+      lambda x: x IS NOT NULL) AS unmet
+  FROM latest s CROSS JOIN features f),
+wishes AS (
+  SELECT user_id, unnest(['spreadability', 'irritation', 'stickiness', 'scent', 'price',
+                          'skin_type']) AS wish
+  FROM latest WHERE user_id NOT IN (SELECT user_id FROM pairs WHERE len(unmet) = 0))
+SELECT w.user_id, w.wish, CAST(count(p.pdt_id) AS BIGINT) AS matches,
+       arg_min(p.pdt_id, (p.price, p.pdt_id)) AS cheapest_pdt_id
+FROM wishes w LEFT JOIN pairs p ON p.user_id = w.user_id AND p.unmet = [w.wish]
+GROUP BY w.user_id, w.wish"""

@@ -9,7 +9,8 @@ FEATURE_JOBS = ["clean_review_rows", "weighted_scores", "pivot_scores", "mean_pr
 REPORT_JOBS = ["validate_listing_rows", "validate_review_rows", "duplicate_listing_report",
                "unknown_responses", "percent_sum_check", "question_response_summary",
                "price_history", "misfiled_products"]
-SHOPPER_JOBS = ["clean_profiles", "encode_profiles", "filter_match_counts"]
+SHOPPER_JOBS = ["clean_profiles", "encode_profiles", "filter_match_counts",
+                "relax_filter"]
 
 
 def _check(spark, module, name, folder):
