@@ -2,14 +2,17 @@
 
 import random
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cosmoseg.llm import packing, repeats, simhash, token_files, tokens
+from cosmoseg.llm import packing, repeats, simhash, tables, token_files, tokens
 from cosmoseg.llm.components import components
+from cosmoseg.session import checkpoint_dir
 from tests.conftest import data_dir
 
 
@@ -19,6 +22,19 @@ def test_components_of_chains_and_stars(spark):
     assert got == {k: 1 for k in range(2, 41)} | {k: 100 for k in range(101, 160)}
 
 
+def test_of_several_stored_steps_only_the_result_stays(spark):
+    def build():
+        first = tables.stored(spark.range(5), "first-step")
+        return tables.stored(first.filter("id > 2"), "second-step").filter("id > 3")
+
+    earlier = tables.stored(spark.range(1), "first-step-of-others")
+    result = tables.only_result(build, "whole-result")
+    assert [r.id for r in result.collect()] == [4] and earlier.count() == 1
+    names = [p.name for p in Path(urlparse(checkpoint_dir(spark)).path).glob("*-*")]
+    assert sum(n.startswith("whole-result") for n in names) == 1
+    assert [n for n in names if "-step-" in n and "of-others" not in n] == []
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_near_duplicates_equal_a_search_of_all_pairs(spark, folder):
     docs = spark.read.parquet(data_dir(folder) + "/documents.parquet").select("doc_id", "text")
