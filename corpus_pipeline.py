@@ -7,6 +7,8 @@ to do, or an empty table, returns what it got.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to ``documents``, each result written before the next stage reads it."""
+    """Applies all stages to ``documents``, each result written before the next stage reads it.
+
+    The results of all stages stay in the checkpoint folder; what a stage wrote on its way goes.
+    """
     docs = tables.read(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = tables.stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = tables.only_result(partial(stage, spark, docs, folder), name.replace(" ", "-"))
     return docs
