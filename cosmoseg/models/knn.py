@@ -9,7 +9,6 @@ shuffle, one row's answer doesn't depend on the others, and the work grows with
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -79,24 +78,6 @@ def vote_shares(model: Neighbours, df: DataFrame, cols: list[str], k: int, n_lab
     return shares(F.struct(*[F.col(c).cast("double").alias(c) for c in cols]))
 
 
-def nearest_neighbours(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
-                       key: str = "pdt_id", max_rows: int = MAX_ROWS) -> DataFrame:
-    """(q, n, dist, rank): the k nearest of at most ``max_rows`` training rows for each query."""
-    model = Neighbours.fit(train, cols, None, key, max_rows)
-    sent = query.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            places, distances = sent.value.search(rows[cols].to_numpy(float), k)
-            found = places.shape[1]
-            yield pd.DataFrame({
-                "q": np.repeat(rows["q"].to_numpy(), found), "n": sent.value.keys[places.ravel()],
-                "dist": distances.ravel(), "rank": np.tile(np.arange(1, found + 1), len(rows))})
-
-    return query.select(F.col(key).alias("q"), *[F.col(c).cast("double") for c in cols]).mapInPandas(
-        run, "q string, n string, dist double, rank int")
-
-
 def knn_classify(train: DataFrame, query: DataFrame, cols: list[str], k: int = 5,
                  label: str = "label", key: str = "pdt_id") -> DataFrame:
     """``query`` with the label most of its k nearest training rows carry, ties to the smaller.

@@ -115,35 +115,3 @@ def cluster_members(segments: DataFrame, clusters: list[int],
                     cluster_col: str = "cluster") -> DataFrame:
     """All products of the chosen segments: the proposed product filter."""
     return segments.filter(F.col(cluster_col).isin(*clusters))
-
-
-def select_columns(df: DataFrame, keep: list[str] | None = None,
-                   drop: list[str] | None = None) -> DataFrame:
-    """Keeps the named columns (all when None), then drops the others named."""
-    out = df.select(*keep) if keep else df
-    return out.drop(*(drop or []))
-
-
-def rename_features(df: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Renames columns by name (pivot values are matched by keyword, never by position)."""
-    return df.withColumnsRenamed(names)
-
-
-def join_price(wide: DataFrame, prices: DataFrame, key: str = "pdt_id") -> DataFrame:
-    """One-to-one inner join of per-product answers and mean price."""
-    return wide.join(prices, key, "inner")
-
-
-def attach_columns(df: DataFrame, extra: DataFrame, key: str = "pdt_id") -> DataFrame:
-    """Adds the columns of ``extra`` (dummies, cluster labels) by key, not by position."""
-    return df.join(extra, key, "inner")
-
-
-def assemble_features(df: DataFrame, cols: list[str] = FEATURE_COLUMNS, label: str | None = None,
-                      out: str = "features") -> DataFrame:
-    """A Spark ML ``features`` vector from the named columns (and the label kept as is)."""
-    from pyspark.ml.feature import VectorAssembler
-
-    assembled = VectorAssembler(inputCols=cols, outputCol=out).transform(df)
-    return assembled.select(*[c for c in df.columns if c not in cols], out) if label is None \
-        else assembled.select(*[c for c in df.columns if c not in cols and c != label], out, label)

@@ -31,18 +31,6 @@ def recode_responses(reviews: DataFrame, col: str = "response") -> DataFrame:
     })
 
 
-def zero_to_null(df: DataFrame, col: str = "response_percent") -> DataFrame:
-    """A 0% (or NaN) share counts as missing."""
-    c = F.col(col)
-    return df.withColumn(col, F.when(~F.isnan(c) & (c != 0), c))
-
-
-def drop_unanswered(df: DataFrame) -> DataFrame:
-    """Drops rows without a share or without a code; code 0 is a real answer."""
-    return df.filter(F.col("response_percent").isNotNull()
-                     & (F.col("score_code").isNotNull() | F.col("skin_letter").isNotNull()))
-
-
 def exclude_questions(df: DataFrame, keywords: list[str] = MAKEUP_KEYWORDS,
                       col: str = "review_detailquestion") -> DataFrame:
     """Drops rows whose question mentions any keyword; the product's other rows stay."""
@@ -153,20 +141,3 @@ def pivot_total_scores(scored: DataFrame) -> DataFrame:
         .alias(f) for f in FEATURES])
     return wide.select("pdt_id", "spreadability", "skin_type", "irritation", "stickiness",
                        "scent")
-
-
-def coerce_numeric(df: DataFrame, col: str = "score_code", out: str | None = None) -> DataFrame:
-    """A code column as a number; letters (and any other text) become null."""
-    return df.withColumn(out or col, F.col(col).cast("string").try_cast("double"))
-
-
-def weighted_score(df: DataFrame, code: str = "score_code", pct: str = "response_percent",
-                   out: str = "score") -> DataFrame:
-    """Code x share, 0 to 200 for codes 0 to 2."""
-    return df.withColumn(out, (F.col(code) * F.col(pct)).cast("double"))
-
-
-def score_or_category(df: DataFrame, score: str = "score", letter: str = "skin_letter",
-                      out: str = "category") -> DataFrame:
-    """Where there is no score, carries the skin-type letter instead (a typed column)."""
-    return df.withColumn(out, F.when(F.col(score).isNull(), F.col(letter)))

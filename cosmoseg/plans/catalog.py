@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosmoseg.functions import last_path_segment, parse_int
+from cosmoseg.functions import parse_int
 from cosmoseg.operators import numbering
 from cosmoseg.operators import products as prod
 from cosmoseg.session import checkpoint_dir

@@ -203,8 +203,6 @@ H5 = r"(?s)<h5\b[^>]*>(.*?)(?:</h5>|$)"
 STRONG = r"(?s)<strong\b[^>]*>(.*?)(?:</strong>|$)"
 EM = r"(?s)<em\b[^>]*>(.*?)(?:</em>|$)"
 
-REVIEW_REASONS = ["incomplete", "missing_question", "missing_answer", "bad_percent"]
-
 
 def _parsed_blocks(html: Column) -> Column:
     """Array of score blocks, each a struct of its question and its answers, decoded."""
@@ -273,51 +271,3 @@ def review_rows(parsed: DataFrame) -> DataFrame:
         F.col("response_pos").cast("int").alias("response_pos"),
         "fetched_at",
     )
-
-
-def extract_product_ids(pages_df: DataFrame) -> DataFrame:
-    """(fetch_id, item_pos, pdt_id) of every card of the usable listing pages."""
-    return listing_cards(pages_df).select("fetch_id", "item_pos", "pdt_id")
-
-
-def extract_review_counts(pages_df: DataFrame) -> DataFrame:
-    """(fetch_id, item_pos, pdt_id, review_num): 0 when a card shows no review count."""
-    return listing_cards(pages_df).select("fetch_id", "item_pos", "pdt_id", "review_num")
-
-
-def extract_review_scores(pages_df: DataFrame) -> DataFrame:
-    """One row per answer of every accepted product page (question, answer, share, position)."""
-    return review_rows(review_pages(pages_df))
-
-
-def quarantine_pages(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted answer rows, rejected fetches with their reason) of parsed product pages.
-
-    One bad element rejects every answer of its page; the other pages go on.
-    """
-    rejected = parsed.filter(F.col("outcome") == "rejected").select(
-        "fetch_id", "url", "fetched_at", "status", "reason")
-    return review_rows(parsed), rejected
-
-
-def align_fields(df: DataFrame, array_cols: list[str], pos: str = "item_pos") -> DataFrame:
-    """Zips parallel per-page lists by position into one row per position.
-
-    Shorter lists pad with null; ``aligned`` is false for rows of a page whose lists have
-    different lengths, so a missing element cannot silently shift the others.
-    """
-    sizes = [F.size(c) for c in array_cols]
-    same = F.lit(True)
-    for s in sizes[1:]:
-        same = same & (s == sizes[0])
-    keep = [c for c in df.columns if c not in array_cols]
-    zipped = df.select(*keep, same.alias("aligned"),
-                       F.posexplode(F.arrays_zip(*[F.col(c) for c in array_cols]))
-                       .alias(pos, "__z"))
-    return zipped.select(*keep, F.col(pos).cast("int").alias(pos),
-                         *[F.col(f"__z.{c}").alias(c) for c in array_cols], "aligned")
-
-
-def extract_listing(pages_df: DataFrame) -> DataFrame:
-    """Name, brand, price and review count of every card, read inside each card."""
-    return listing_cards(pages_df)

@@ -22,15 +22,14 @@ def _data(spark, n_train, n_query, dims, seed):
 
 @pytest.mark.parametrize("n_train,dims,k", [(400, 3, 5), (150, 5, 5), (3, 2, 5), (700, 2, 1)])
 def test_exact_neighbours_match_brute_force(spark, n_train, dims, k):
-    t, q, train, query, cols, t_rows = _data(spark, n_train, 60, dims, n_train)
-    got = {}
-    for r in knn.nearest_neighbours(t, q, cols, k).collect():
-        got.setdefault(r.q, []).append((r.rank, r.n))
+    t, _, train, query, cols, t_rows = _data(spark, n_train, 60, dims, n_train)
+    model = knn.Neighbours.fit(t, cols, None, "pdt_id")
+    places, _ = model.search(query, k)
     keys = [row[0] for row in t_rows]
     for i, v in enumerate(query):
         d = np.sqrt(((train - v) ** 2).sum(axis=1))
         order = sorted(range(len(keys)), key=lambda j: (round(d[j], 12), keys[j]))[:k]
-        assert [n for _, n in sorted(got[f"q{i:04d}"])] == [keys[j] for j in order]
+        assert list(model.keys[places[i]]) == [keys[j] for j in order]
 
 
 def test_knn_vote_breaks_ties_to_smaller_label(spark):
