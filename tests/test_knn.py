@@ -59,3 +59,26 @@ def test_approx_neighbours_in_sparse_regions_come_from_all_rows(spark):
     found = knn.approx_nearest_neighbours(train.cache(), query, ["x0", "x1"], 5).collect()
     assert [r.n for r in sorted(found, key=lambda r: r["rank"])] == [
         "far10.25", "far10.5", "far10.0", "far10.75", "far11.0"]
+
+
+def test_a_query_meets_few_of_many_labelled_rows():
+    # Made-up points: four even scores, one with a long tail, and a letter as four columns.
+    rng = np.random.default_rng(6)
+
+    def points(n):
+        return np.column_stack([rng.integers(0, 200, (n, 4)) / 200, rng.lognormal(-2, 0.5, n),
+                                np.eye(4)[rng.integers(0, 4, n)]])
+
+    rows, queries = points(20_000), points(200)
+    rows[5_000:9_000] = rows[0]  # one point many times over
+    queries[0] = rows[0]
+    boxes = knn.Boxes(rows, 5)
+    met = []
+    near_leaves = boxes._near_leaves
+    boxes._near_leaves = lambda *args: met.append(near_leaves(*args)) or met[-1]
+    places, distances = boxes.search(queries)
+    for query, found, distance in zip(queries, places, distances):
+        apart = np.sqrt(sum((rows[:, i] - query[i]) ** 2 for i in range(9)))
+        assert found.tolist() == np.lexsort((np.arange(len(rows)), apart))[:5].tolist()
+        assert distance.tolist() == apart[found].tolist()
+    assert sum(len(query) for query, _ in met) * boxes.places.shape[1] < 0.1 * len(rows) * len(queries)
