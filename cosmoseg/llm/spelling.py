@@ -19,7 +19,7 @@ MIN_LENGTH, MIN_COUNT = 6, 5
 MORE = 5
 #: Distinct words that a task counts before it passes them on.
 HELD = 500_000
-#: Tries are cut between tasks by words of at most so many letters.
+#: Tries are cut between tasks only where words differ in their first so many letters.
 CUT = 20
 
 
@@ -55,11 +55,12 @@ def number_trie(words: DataFrame, column: str, out: str) -> DataFrame:
     """``words`` with ``out``: the trie node of every beginning of the word, from the empty one on.
 
     ``column`` holds distinct words. Sorted, they are dealt out in stretches, and each task numbers
-    the nodes of its stretch as they first appear. Only beginnings of the words at the cuts are in
-    several stretches; those are numbered beforehand.
+    the nodes of its stretch as they first appear. Words that begin with the same ``CUT`` letters are
+    in one stretch, so only shorter beginnings of the words at the cuts are in several; those are
+    numbered beforehand.
     """
-    ranged = tables.stored(words.repartitionByRange(column).withColumn("part", F.spark_partition_id()),
-                           "stretches")
+    ranged = tables.stored(words.repartitionByRange(F.substring(column, 1, CUT))
+                           .withColumn("part", F.spark_partition_id()), "stretches")
     cuts = ranged.groupBy("part").agg(F.substring(F.min(column), 1, CUT).alias("cut")).collect()
     shared = {x: k for k, x in enumerate(sorted(
         {r["cut"][:k] for r in cuts for k in range(len(r["cut"]) + 1)} | {""}))}

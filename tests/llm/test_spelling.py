@@ -52,3 +52,19 @@ def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("",)], "text string")
     assert spelling.spelling_variants(docs).collect() == []
     assert spelling.spelling_variants(docs.limit(0)).collect() == []
+
+
+def test_long_words_that_begin_or_end_alike_meet(spark):
+    # Made-up words that differ only after, or before, more letters than tasks are parted by.
+    alike = "abcdefghij" * 3
+    ends = [x + y for x in "abcdefgh" for y in "abcdefgh"]
+    words = [alike + end for end in ends] + [end + alike for end in ends]
+    docs = spark.createDataFrame([(" ".join(words),)] * 4, "text string")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = spelling.spelling_variants(docs, 3, 4).select("word", "n", "n_near", "form", "form_n", "root").collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(map(tuple, got)) == variants([" ".join(words)] * 4, 3, 4)
