@@ -95,6 +95,25 @@ def test_far_away_prices_leave_no_cluster_empty(spark):
     assert settled.select("__c").distinct().count() == 5
 
 
+def test_steps_over_all_rows_stay_few(spark, monkeypatch):
+    price = np.random.default_rng(5).exponential(20_000, 30_000).cumsum() ** 0.5
+    rows = spark.createDataFrame([(float(p),) for p in price], "price double").cache()
+    centres = [[float(p)] for p in price[:5]]
+    plain, steps = np.array(centres)[:, 0], 0
+    while True:
+        own = np.abs(price[:, None] - plain).argmin(axis=1)
+        means, steps = np.array([price[own == c].mean() for c in range(5)]), steps + 1
+        if np.allclose(means, plain, rtol=1e-13, atol=0):
+            break
+        plain = means
+
+    taken, step = [], segmentation.step_over_all_rows
+    monkeypatch.setattr(segmentation, "step_over_all_rows", lambda *a: taken.append(a) or step(*a))
+    _, found = segmentation.lloyd_fixed_point(rows, ["price"], centres)
+    assert np.allclose(np.array(found)[:, 0], plain, rtol=1e-9)
+    assert len(taken) < 0.6 * steps
+
+
 def test_fits_do_not_depend_on_partitions(spark, split, feature_rows):
     train, test = split
     seen = []
