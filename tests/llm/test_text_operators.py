@@ -4,12 +4,15 @@
 import random
 import re
 from html import unescape
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from cosmoseg.llm import contamination, html, huffman, language_model, quality, tokens, toxicity, urls
+from cosmoseg.llm.sorted_table import Table, table_of
+from cosmoseg.session import checkpoint_dir
 
 # Texts made up for the tests: null, empty, blank, repeated, very long and mixed ones.
 LONG = " ".join(f"w{k}" for k in range(30_000))
@@ -291,6 +294,32 @@ def test_language_model_looks_at_more_than_one_word_before(spark, tmp_path):
     assert after_a > after_c + 1
 
 
+def test_language_model_takes_little_room(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 2000, 99)) for _ in range(400)]  # made up
+    scratch = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(scratch.iterdir()) if scratch.exists() else set()
+    model = language_model.train(frame(spark, texts), str(tmp_path / "model"))
+    assert model.total == 100 * 401 and model.distinct == 2001
+    # nearly all of the trigrams and the pairs before them are distinct
+    assert sum(x.stat().st_size for x in tmp_path.rglob("*") if x.is_file()) < 20 * model.total
+    assert (set(scratch.iterdir()) if scratch.exists() else set()) == before
+
+
+def test_sorted_table_finds_every_record():
+    rng = np.random.default_rng(2)
+    keys = np.unique(rng.integers(0, 1 << 64, 5000, np.uint64))
+    records = np.zeros(len(keys), [("n", "<u4"), ("m", "<u8")])
+    records["n"], records["m"] = rng.integers(0, 40, (2, len(keys)))  # more kinds than COMMON
+    table = Table(table_of(keys, records), records.dtype)
+    order = rng.permutation(len(keys))
+    assert (table.find(keys[order]) == records[order]).all()
+    assert not table.find(keys + np.uint64(1 << 30))["m"].any()
+    for few in (0, 1):
+        table = Table(table_of(keys[:few], records[:few]), records.dtype)
+        assert (table.find(keys[:few]) == records[:few]).all() and not table.find(keys[1:])["n"].any()
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented sentences; the insults mark the toxic ones.
     rng = np.random.default_rng(3)
