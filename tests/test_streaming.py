@@ -98,3 +98,35 @@ def test_stream_recommendations_match_batch_and_restart(spark, tmp_path):
     assert_same_rows(streamed.select("user_id", "cluster", "pdt_id"), batch.toPandas())
     again = jobs.stream_recommendations(spark, path, store=store)
     assert_same_rows(again, streamed.toPandas())
+
+
+def test_each_batch_of_shoppers_only_looks_up_its_draws(spark, tmp_path, monkeypatch):
+    from cosmoseg.models import saved
+    from cosmoseg.plans import models
+
+    # Products and survey answers made up for the test; later answers replace earlier ones.
+    answers = ["cast(id * 7 % 150 as int) spreadability", "cast(id * 11 % 150 as int) irritation",
+               "cast(id * 13 % 150 as int) stickiness", "cast(id * 17 % 150 as int) scent"]
+    features = spark.range(60).selectExpr(
+        "cast(id as string) pdt_id", *answers, "1000.0D * (id + 1) price",
+        *[f"cast(id % 4 = {i} as int) skintype_{x}" for i, x in enumerate("abcd")])
+    shoppers = spark.range(30).selectExpr(
+        "id % 20 user_id", *answers, "900.0D * (id + 1) price", "substr('abcd', cast(id % 4 + 1 as int), 1) skin_type",
+        "timestamp_seconds(1700000000 + id) answered_at")
+    shoppers.repartition(3).write.parquet(f"{tmp_path}/profiles.parquet")
+    store, calls = TableStore(spark, str(tmp_path / "s")), []
+    models.train_version(spark, str(tmp_path), store, n_init=1, features=features)
+
+    def counted(place, name):
+        whole = getattr(place, name)
+        monkeypatch.setattr(place, name, lambda *args: calls.append(name) or whole(*args))
+
+    counted(saved.Recommender, "predict")
+    counted(saved, "number_members")
+    streamed = jobs.stream_recommendations(spark, str(tmp_path), store=store)
+    assert store.scan_batches("recommendation_changes").select("batch_id").distinct().count() == 3
+    assert sorted(calls) == ["number_members", "predict"]
+    batch = models.answer_shoppers(spark, str(tmp_path), store)
+    assert batch.count() == 20
+    assert_same_rows(streamed.select("user_id", "cluster", "pdt_id"),
+                     batch.select("user_id", "cluster", "pdt_id").toPandas())
